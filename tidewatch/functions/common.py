@@ -17,6 +17,7 @@ __all__ = [
     "classify_age",
     "worse_status",
     "status_rank",
+    "status_of_rank",
     "endpoint_template",
     "log_message",
     "log_line",
@@ -128,7 +129,12 @@ def worse_status(*cols) -> Column:
     """The worst of several ok/warn/fail columns, ignoring NULLs."""
     ranks = [status_rank(c) for c in cols]
     worst = F.greatest(*ranks) if len(ranks) > 1 else ranks[0]
-    return F.element_at(F.array(*[F.lit(s) for s in STATUS_ORDER]), worst + 1)
+    return status_of_rank(worst)
+
+
+def status_of_rank(rank: Column) -> Column:
+    """0, 1, 2 back to ok, warn, fail (NULL stays NULL)."""
+    return F.when(rank == 0, "ok").when(rank == 1, "warn").when(rank == 2, "fail")
 
 
 def endpoint_template(url) -> Column:

@@ -303,9 +303,9 @@ def provider_status(payloads: DataFrame) -> DataFrame:
     ind_components = F.transform(F.filter(F.coalesce(ind["components"], F.array()), lambda c: c["status"] != "operational"),
                                  lambda c: c["name"])
     open_incidents = F.filter(feed, lambda i: i["end"].isNull())
-    sev_rank = F.array_min(F.transform(open_incidents, lambda i: F.array_position(
-        F.array(*[F.lit(s) for s in ["high", "medium", "low"]]), F.coalesce(i["severity"], F.lit("")))))
-    worst = F.element_at(F.array(*[F.lit(SEVERITY_STATUS[s]) for s in ["high", "medium", "low"]]), F.when(sev_rank > 0, sev_rank).cast("int"))
+    sev_rank = F.array_min(F.filter(F.transform(open_incidents, lambda i: F.array_position(
+        F.array(*[F.lit(s) for s in ["high", "medium", "low"]]), F.coalesce(i["severity"], F.lit("")))), lambda r: r > 0))
+    worst = F.when(sev_rank > 0, F.element_at(F.array(*[F.lit(SEVERITY_STATUS[s]) for s in ["high", "medium", "low"]]), sev_rank.cast("int")))
     feed_status = F.coalesce(worst, F.lit("operational"))
     feed_components = F.array_sort(F.array_distinct(F.filter(F.flatten(F.transform(
         open_incidents, lambda i: F.transform(F.coalesce(i["affected_products"], F.array()), lambda x: x["title"]))),
