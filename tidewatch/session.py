@@ -50,3 +50,26 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would).
+
+    Needed only by the few operators that run Python on executors (stateful
+    streaming functions); a cluster that installs the package can skip it.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tidewatch-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "tidewatch"), "zip", os.path.dirname(pkg), os.path.basename(pkg))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
