@@ -77,11 +77,16 @@ ANNOTATION_SCHEMA = T.StructType([
 # ---------------------------------------------------------------- listing
 
 
+def ranked_snapshots(listing: DataFrame, keep: int | None = 2) -> DataFrame:
+    """``(snapshot_at, rk)``: snapshot times newest first (rk 1 is the latest)."""
+    snaps = listing.select("snapshot_at").distinct()
+    ranked = snaps.withColumn("rk", F.row_number().over(Window.orderBy(F.desc("snapshot_at"))))
+    return ranked.filter(F.col("rk") <= keep) if keep else ranked
+
+
 def snapshot_times(listing: DataFrame) -> DataFrame:
     """One row: the latest snapshot time and the one before it."""
-    snaps = listing.select("snapshot_at").distinct()
-    w = Window.orderBy(F.desc("snapshot_at"))
-    ranked = snaps.withColumn("rk", F.row_number().over(w)).filter("rk <= 2")
+    ranked = ranked_snapshots(listing)
     return ranked.agg(
         F.max(F.when(F.col("rk") == 1, F.col("snapshot_at"))).alias("latest_at"),
         F.max(F.when(F.col("rk") == 2, F.col("snapshot_at"))).alias("previous_at"),
@@ -89,8 +94,10 @@ def snapshot_times(listing: DataFrame) -> DataFrame:
 
 
 def snapshot(listing: DataFrame, which: str = "latest_at") -> DataFrame:
-    """Rows of the latest (or previous) snapshot, repeated listing rows once."""
-    times = F.broadcast(snapshot_times(listing).select(F.col(which).alias("snapshot_at")))
+    """Rows of the latest (or previous) snapshot, repeated listing rows once.  The
+    snapshot list is tiny (one row per listing time) and broadcast."""
+    rk = 1 if which == "latest_at" else 2
+    times = F.broadcast(ranked_snapshots(listing).filter(F.col("rk") == rk).select("snapshot_at"))
     return listing.join(times, "snapshot_at", "left_semi").dropDuplicates()
 
 
@@ -159,10 +166,9 @@ def schema_fingerprint(listing: DataFrame) -> DataFrame:
 def fingerprint_pair(listing: DataFrame) -> DataFrame:
     """``(database_name, table_name, old_hash, new_hash)`` between the two latest snapshots."""
     fp = schema_fingerprint(listing)
-    times = F.broadcast(snapshot_times(listing))
-    tagged = fp.crossJoin(times)
-    new = tagged.filter(F.col("snapshot_at") == F.col("latest_at")).select(*TABLE_KEY, F.col("structure_hash").alias("new_hash"))
-    old = tagged.filter(F.col("snapshot_at") == F.col("previous_at")).select(*TABLE_KEY, F.col("structure_hash").alias("old_hash"))
+    tagged = fp.join(F.broadcast(ranked_snapshots(listing)), "snapshot_at")
+    new = tagged.filter(F.col("rk") == 1).select(*TABLE_KEY, F.col("structure_hash").alias("new_hash"))
+    old = tagged.filter(F.col("rk") == 2).select(*TABLE_KEY, F.col("structure_hash").alias("old_hash"))
     return old.join(new, TABLE_KEY, "full_outer")
 
 
@@ -189,11 +195,11 @@ def volume_drop(listing: DataFrame) -> DataFrame:
     """Row-count drop of each table between the two latest snapshots."""
     from tidewatch.operators.checks import volume_verdict
 
-    times = F.broadcast(snapshot_times(listing))
-    counts = listing.select("snapshot_at", *TABLE_KEY, "total_rows").distinct().crossJoin(times)
-    cur = counts.filter((F.col("snapshot_at") == F.col("latest_at")) & F.col("total_rows").isNotNull()).groupBy(*TABLE_KEY).agg(
+    counts = listing.select("snapshot_at", *TABLE_KEY, "total_rows").distinct().join(
+        F.broadcast(ranked_snapshots(listing)), "snapshot_at")
+    cur = counts.filter((F.col("rk") == 1) & F.col("total_rows").isNotNull()).groupBy(*TABLE_KEY).agg(
         F.max("total_rows").alias("current"))
-    prev = counts.filter(F.col("snapshot_at") == F.col("previous_at")).groupBy(*TABLE_KEY).agg(F.max("total_rows").alias("previous"))
+    prev = counts.filter(F.col("rk") == 2).groupBy(*TABLE_KEY).agg(F.max("total_rows").alias("previous"))
     joined = cur.join(prev, TABLE_KEY, "left")
     drop, status = volume_verdict(F.col("previous"), F.col("current"))
     return joined.select(*TABLE_KEY, "previous", "current", drop.alias("drop_pct"), status.alias("status"))

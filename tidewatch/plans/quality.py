@@ -260,12 +260,22 @@ def reconcile_subset(spark: SparkSession, root: str, as_of: str | None = None, s
     lines = cdc.current_rows(ctx.monitored(SALES), SALES.spec, columns=[]).select("order_id").distinct()
     headers = cdc.current_rows(ctx.monitored(ORDERS), ORDERS.spec, columns=[]).select("order_id")
     orphans = lines.join(headers, "order_id", "left_anti")
-    counts = lines.agg(F.count(F.lit(1)).alias("a")).crossJoin(headers.agg(F.count(F.lit(1)).alias("b")))
-    n_orphans = orphans.agg(F.count(F.lit(1)).alias("orphans"))
-    samples = orphans.orderBy("order_id").limit(sample).agg(
-        F.coalesce(F.sort_array(F.collect_list("order_id")), F.array().cast("array<bigint>")).alias("sample_orphans"))
+    samples = orphans.orderBy("order_id").limit(sample).select(F.col("order_id").alias("sample"))
+    parts = [
+        lines.agg(F.count(F.lit(1)).alias("a")),
+        headers.agg(F.count(F.lit(1)).alias("b")),
+        orphans.agg(F.count(F.lit(1)).alias("orphans")),
+        samples,
+    ]
+    typed = {"a": "bigint", "b": "bigint", "orphans": "bigint", "sample": "bigint"}
+    union = None
+    for part in parts:
+        padded = part.select(*[(F.col(c) if c in part.columns else F.lit(None).cast(t)).alias(c) for c, t in typed.items()])
+        union = padded if union is None else union.unionByName(padded)
+    row = union.agg(F.max("a").alias("a"), F.max("b").alias("b"), F.max("orphans").alias("orphans"),
+                    F.sort_array(F.collect_list("sample")).alias("sample_orphans"))
     a, b = F.col("a"), F.col("b")
-    return counts.crossJoin(n_orphans).crossJoin(samples).select(
+    return row.select(
         a, b,
         F.when(b == 0, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), (a - b) * 100.0 / b)).alias("count_diff_pct"),
         F.when(a <= b, "ok").otherwise("warn").alias("count_status"),

@@ -26,7 +26,7 @@ def ops_summary(spark: SparkSession, root: str, as_of: str | None = None) -> Dat
     spend = alerts.projected_costs(ctx).filter((F.col("day") >= F.date_sub(day, 7)) & (F.col("day") < day)).agg(
         F.coalesce(F.sum("cost_usd"), F.lit(0.0)).alias("spend_7d"))
     last = points.agg(F.max("ts").alias("last_collection_at"))
-    row = services.crossJoin(jobs).crossJoin(failing).crossJoin(outbox).crossJoin(spend).crossJoin(last)
+    row = rp.one_row([services, jobs, failing, outbox, spend, last])
     return row.select(*[F.col(c).cast("long").alias(c) for c in ["services", "jobs", "failing_jobs", "open_alerts", "critical_alerts"]],
                       "spend_7d", "last_collection_at")
 
@@ -95,7 +95,7 @@ def quality_summary(spark: SparkSession, root: str, as_of: str | None = None) ->
     incs = alerts.incident_rows(ctx)
     open_n = incs.agg(F.count_if(F.col("resolved_at").isNull()).alias("open_incidents"))
     rolled = inc.incident_rollup(incs).agg(F.coalesce(F.sum("n_children"), F.lit(0)).alias("rolled_up"))
-    row = cat_row.crossJoin(checked).crossJoin(fresh).crossJoin(rules).crossJoin(targets).crossJoin(open_n).crossJoin(rolled)
+    row = rp.one_row([cat_row, checked, fresh, rules, targets, open_n, rolled])
     cols = ["catalogued", "in_review", "checked", "fresh", "sync_late", "data_late", "active_rules", "targets",
             "open_incidents", "rolled_up"]
     return row.select(*[F.col(c).cast("long").alias(c) for c in cols])
@@ -150,10 +150,15 @@ def freshness_board(spark: SparkSession, root: str, as_of: str | None = None) ->
     q = quality.table_freshness(spark, root, ctx.as_of).select(
         "table_name", rp.as_verdict(F.col("status")).alias("quality_status"), rp.as_verdict(F.col("data_status")).alias("data_v"))
     ad = quality.adaptive_freshness(spark, root, ctx.as_of).select("table_name", rp.as_verdict(F.col("freshness_status")).alias("adaptive_status"))
-    seg = quality.segment_freshness(spark, root, ctx.as_of).agg(
-        F.lit("sales_cdc").alias("table_name"), F.max(status_rank("status")).alias("seg_rank"),
-        F.sort_array(F.collect_list("variable")).alias("segments"))
-    j = q.join(ad, "table_name", "full_outer").join(seg, "table_name", "left")
+    seg = quality.segment_freshness(spark, root, ctx.as_of).groupBy(F.lit("sales_cdc").alias("table_name")).agg(
+        F.max(status_rank("status")).alias("seg_rank"), F.sort_array(F.collect_list("variable")).alias("segments"))
+    parts = [q, ad, seg]
+    cols = {f.name: f.dataType for p_ in parts for f in p_.schema.fields}
+    union = None
+    for p_ in parts:
+        padded = p_.select(*[(F.col(c) if c in p_.columns else F.lit(None).cast(t)).alias(c) for c, t in cols.items()])
+        union = padded if union is None else union.unionByName(padded)
+    j = union.groupBy("table_name").agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols if c != "table_name"])
     seg_status = status_of_rank(F.col("seg_rank"))
     badge = worse_status(F.col("data_v"), seg_status)
     mismatch = F.col("quality_status").isNotNull() & F.col("adaptive_status").isNotNull() & (F.col("quality_status") != F.col("adaptive_status"))

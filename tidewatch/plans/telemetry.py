@@ -181,9 +181,8 @@ def api_error_count_rows(ctx: Ctx, days: int = 30) -> DataFrame:
     hits = e.select("hour", F.explode(named).alias("provider"), errorish.alias("err"))
     counts = hits.groupBy("provider", "hour").agg(F.count(F.lit(1)).alias("mentions"), F.count_if("err").alias("errors"))
     prov = ctx.spark.createDataFrame([(p,) for p in providers], "provider string")
-    hours = ctx.spark.range(1).select(F.explode(F.sequence(F.date_trunc("hour", start), a - F.expr("INTERVAL 1 HOUR"),
-                                                           F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    grid = prov.crossJoin(hours)
+    grid = prov.select("provider", F.explode(F.sequence(F.date_trunc("hour", start), a - F.expr("INTERVAL 1 HOUR"),
+                                                        F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     out = grid.join(counts, ["provider", "hour"], "left")
     m = F.coalesce("mentions", F.lit(0)).cast("long")
     er = F.coalesce("errors", F.lit(0)).cast("long")
