@@ -95,9 +95,9 @@ def snapshot_times(listing: DataFrame) -> DataFrame:
 
 def snapshot(listing: DataFrame, which: str = "latest_at") -> DataFrame:
     """Rows of the latest (or previous) snapshot, repeated listing rows once.  The
-    snapshot list is tiny (one row per listing time) and broadcast."""
+    snapshot list has one row per listing time, so adaptive execution broadcasts it."""
     rk = 1 if which == "latest_at" else 2
-    times = F.broadcast(ranked_snapshots(listing).filter(F.col("rk") == rk).select("snapshot_at"))
+    times = ranked_snapshots(listing).filter(F.col("rk") == rk).select("snapshot_at")
     return listing.join(times, "snapshot_at", "left_semi").dropDuplicates()
 
 
@@ -166,7 +166,7 @@ def schema_fingerprint(listing: DataFrame) -> DataFrame:
 def fingerprint_pair(listing: DataFrame) -> DataFrame:
     """``(database_name, table_name, old_hash, new_hash)`` between the two latest snapshots."""
     fp = schema_fingerprint(listing)
-    tagged = fp.join(F.broadcast(ranked_snapshots(listing)), "snapshot_at")
+    tagged = fp.join(ranked_snapshots(listing), "snapshot_at")
     new = tagged.filter(F.col("rk") == 1).select(*TABLE_KEY, F.col("structure_hash").alias("new_hash"))
     old = tagged.filter(F.col("rk") == 2).select(*TABLE_KEY, F.col("structure_hash").alias("old_hash"))
     return old.join(new, TABLE_KEY, "full_outer")
@@ -196,7 +196,7 @@ def volume_drop(listing: DataFrame) -> DataFrame:
     from tidewatch.operators.checks import volume_verdict
 
     counts = listing.select("snapshot_at", *TABLE_KEY, "total_rows").distinct().join(
-        F.broadcast(ranked_snapshots(listing)), "snapshot_at")
+        ranked_snapshots(listing), "snapshot_at")
     cur = counts.filter((F.col("rk") == 1) & F.col("total_rows").isNotNull()).groupBy(*TABLE_KEY).agg(
         F.max("total_rows").alias("current"))
     prev = counts.filter(F.col("rk") == 2).groupBy(*TABLE_KEY).agg(F.max("total_rows").alias("previous"))

@@ -200,30 +200,39 @@ def judge_segment_values(last_seen: DataFrame, state: DataFrame, as_of,
     )
     judged = keys.withColumns({"age_hours": age_hours, "limit_h": limit_h}).withColumn("base", base)
     judged = judged.withColumn("__day", F.when(F.col("base") != "inactive", F.unix_date(utc_day("last_seen"))))
-    peers_w = Window.partitionBy("variable").orderBy("__day").rangeBetween(-1, 1)
-    judged = judged.withColumn("peers", F.when(F.col("__day").isNotNull(), F.count("__day").over(peers_w)))
+    # Peers within one calendar day: counts per (variable, day), looked up for day-1..day+1
+    # by an equi-join, so no task holds all values of a variable.
+    per_day = judged.filter(F.col("__day").isNotNull()).groupBy("variable", "__day").agg(F.count(F.lit(1)).alias("n"))
+    probes = judged.filter(F.col("__day").isNotNull()).select(
+        "variable", "value_key", F.explode(F.array(F.col("__day") - 1, F.col("__day"), F.col("__day") + 1)).alias("__day"))
+    peers = probes.join(per_day, ["variable", "__day"]).groupBy("variable", "value_key").agg(F.sum("n").alias("peers"))
+    judged = judged.join(peers, ["variable", "value_key"], "left")
     in_batch = (
         F.col("base").isin("stale", "dead")
         & (F.col("age_hours") <= batch_days * 24.0)
-        & (F.col("peers") >= batch_peers)
+        & (F.coalesce(F.col("peers"), F.lit(0)) >= batch_peers)
     )
     judged = judged.withColumn("in_batch", F.coalesce(in_batch, F.lit(False)))
     judged = judged.withColumn("verdict", F.when(F.col("in_batch"), "in_batch").otherwise(F.col("base")))
-    stop_w = Window.partitionBy("variable")
-    judged = judged.withColumn("stopped", ~F.max(F.col("verdict").isin("fresh", "in_batch")).over(stop_w))
+    live = judged.groupBy("variable").agg(F.max(F.col("verdict").isin("fresh", "in_batch")).alias("__live"))
+    judged = judged.join(live, "variable").withColumn("stopped", ~F.col("__live"))
     return judged.select("variable", "value_key", "last_seen", "age_hours", "verdict", "in_batch", "stopped")
 
 
 def segment_freshness(judged: DataFrame, max_listed: int = 50) -> DataFrame:
-    """One verdict per segment column from its values' judgements."""
+    """One verdict per segment column from its values' judgements.  The stale and dead
+    lists keep the first ``max_listed`` values in binary order (ranked before gathering)."""
     late = F.col("verdict").isin("stale", "dead")
-    agg = judged.groupBy("variable").agg(
+    w = Window.partitionBy("variable", "verdict").orderBy("value_key")
+    ranked = judged.withColumn("__rk", F.when(late, F.row_number().over(w)))
+    listed = F.col("__rk") <= max_listed
+    agg = ranked.groupBy("variable").agg(
         F.count_if(F.col("verdict") != "inactive").cast("int").alias("judged"),
         F.count_if(late).cast("int").alias("late"),
         F.count_if(F.col("verdict") == "dead").alias("dead"),
         F.max("stopped").alias("stopped"),
-        F.slice(F.sort_array(F.collect_list(F.when(F.col("verdict") == "stale", F.col("value_key")))), 1, max_listed).alias("stale_values"),
-        F.slice(F.sort_array(F.collect_list(F.when(F.col("verdict") == "dead", F.col("value_key")))), 1, max_listed).alias("dead_values"),
+        F.sort_array(F.collect_list(F.when(listed & (F.col("verdict") == "stale"), F.col("value_key")))).alias("stale_values"),
+        F.sort_array(F.collect_list(F.when(listed & (F.col("verdict") == "dead"), F.col("value_key")))).alias("dead_values"),
     )
     pct = F.try_divide(F.col("late") * 100.0, F.col("judged"))
     status = (
@@ -253,7 +262,7 @@ def reconcile_totals(rules: DataFrame, totals: DataFrame) -> DataFrame:
     """Judge rules ``(rule_id, source_a, source_b, direction, tolerance_pct, status)``
     against ``totals (source, total)``.  Every source is computed once, however many
     rules use it; muted rules give no row."""
-    t = F.broadcast(totals)
+    t = totals
     joined = (
         rules.filter(F.col("status") != "muted")
         .join(t.select(F.col("source").alias("source_a"), F.col("total").alias("a")), "source_a", "left")

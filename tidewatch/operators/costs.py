@@ -73,7 +73,7 @@ DEFAULT_BUDGETS = [
 def budget_projection(daily: DataFrame, budgets: DataFrame) -> DataFrame:
     """Attach each daily cost row's budget and project the month: as coded (one day
     scaled to the month) and month to date.  Budgets are a small configuration table."""
-    b = F.broadcast(budgets)
+    b = budgets
     exact = b.select("source", "resource", F.col("budget_usd").alias("b_exact"))
     star = b.filter(F.col("resource") == "*").select("source", F.col("budget_usd").alias("b_star"))
     j = daily.join(exact, ["source", "resource"], "left").join(star, "source", "left")
@@ -125,7 +125,7 @@ def weekly_cost_digest(projected: DataFrame, budgets: DataFrame, as_of) -> DataF
         F.coalesce(F.sum(F.when(F.col("__this"), F.col("cost_usd"))), F.lit(0.0)).alias("this_week"),
         F.coalesce(F.sum(F.when(F.col("__prior"), F.col("cost_usd"))), F.lit(0.0)).alias("prior_week"),
     ).filter(F.col("this_week") > 0)
-    star = F.broadcast(budgets.filter(F.col("resource") == "*").select("source", "budget_usd"))
+    star = budgets.filter(F.col("resource") == "*").select("source", "budget_usd")
     per = per.join(star, "source", "left")
     total = per.agg(F.lit("TOTAL").alias("source"), F.coalesce(F.sum("this_week"), F.lit(0.0)).alias("this_week"),
                     F.coalesce(F.sum("prior_week"), F.lit(0.0)).alias("prior_week"), F.lit(None).cast("double").alias("budget_usd"))

@@ -87,7 +87,7 @@ def segment_profile(df: DataFrame, columns: dict[str, Column], min_values: int =
     eligible = card.filter(F.col("n_distinct").between(min_values, max_values)).select("column_name")
     w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
     top = (
-        counts.join(F.broadcast(eligible), "column_name", "left_semi")
+        counts.join(eligible, "column_name", "left_semi")
         .withColumn("rk", F.row_number().over(w))
         .filter(F.col("rk") <= top_k)
         .groupBy("column_name")
@@ -105,7 +105,7 @@ def low_cardinality_samples(df: DataFrame, columns: dict[str, Column], max_value
     card = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_values"))
     kept = card.filter(F.col("n_values") <= max_values)
     samples = (
-        values.join(F.broadcast(kept.select("column_name")), "column_name", "left_semi")
+        values.join(kept.select("column_name"), "column_name", "left_semi")
         .groupBy("column_name")
         .agg(F.sort_array(F.collect_list("value")).alias("sample_values"))
     )

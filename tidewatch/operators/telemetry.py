@@ -101,7 +101,7 @@ def job_status(runs: DataFrame, baseline: DataFrame, as_of, min_stuck_ms: int =
     r = distinct_runs(runs).filter(F.col("create_time") <= a)
     w = Window.partitionBy("job_name").orderBy(F.desc("create_time"), F.desc("execution"))
     newest = r.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1")
-    j = newest.join(F.broadcast(baseline.select("job_name", "p95_ms")), "job_name", "left")
+    j = newest.join(baseline.select("job_name", "p95_ms"), "job_name", "left")
     started = F.coalesce("start_time", "create_time")
     finished = F.col("completion_time").isNotNull()
     elapsed = F.greatest(F.lit(0), _ms(a, started))

@@ -307,7 +307,7 @@ def segment_value_lifecycle(spark: SparkSession, root: str, as_of: str | None =
         cols = {c: F.col(c) for c in df.columns if c in mt.segments}
         vals = profile.unpivot_values(df, cols, name="variable").filter(F.length("value") <= max_len).distinct()
         frames.append(vals.select(F.lit(mt.table_name).alias("table_name"), "variable", "value"))
-    seen = _union(frames).join(F.broadcast(tracked), ["table_name", "variable"], "left_semi").withColumn("seen", F.lit(True))
+    seen = _union(frames).join(tracked, ["table_name", "variable"], "left_semi").withColumn("seen", F.lit(True))
     prior = state.select("table_name", "variable", "value", "first_seen", "last_seen", "lifecycle", "retired_at",
                          "expected_cadence_weeks")
     j = prior.join(seen, ["table_name", "variable", "value"], "full_outer")

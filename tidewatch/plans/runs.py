@@ -234,7 +234,7 @@ def merge_catalog(spark: SparkSession, root: str, as_of: str | None = None) -> D
     ctx = Ctx(spark, root, as_of)
     listing = ctx.table("warehouse_columns")
     earlier = cat.ranked_snapshots(listing, keep=None).filter(F.col("rk") > 1).select("snapshot_at")
-    older = listing.join(F.broadcast(earlier), "snapshot_at", "left_semi")
+    older = listing.join(earlier, "snapshot_at", "left_semi")
     parsed = cat.parse_annotations(ctx.table("annotations"))
     prior = cat.build_catalog(older, parsed).withColumn("pinned", F.lit(False))
     new = cat.build_catalog(listing, parsed)
