@@ -24,6 +24,10 @@ def budgets(ctx: Ctx, rows=None) -> DataFrame:
 
 
 def daily_costs(ctx: Ctx) -> DataFrame:
+    return ctx.memo("daily_costs", lambda: _daily_costs(ctx))
+
+
+def _daily_costs(ctx: Ctx) -> DataFrame:
     """``(source, resource, day, cost_usd)``: cloud billing plus vendor payloads."""
     cloud = cs.billing_rollup(ctx.table("billing_export")).select(
         F.lit("cloud").alias("source"), F.col("service").alias("resource"), "day", "cost_usd")
@@ -31,6 +35,10 @@ def daily_costs(ctx: Ctx) -> DataFrame:
 
 
 def projected_costs(ctx: Ctx) -> DataFrame:
+    return ctx.memo("projected_costs", lambda: _projected_costs(ctx))
+
+
+def _projected_costs(ctx: Ctx) -> DataFrame:
     return cs.budget_projection(daily_costs(ctx), budgets(ctx))
 
 
@@ -55,6 +63,10 @@ def cost_spike(spark: SparkSession, root: str, as_of: str | None = None) -> Data
 
 
 def budget_burn_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("budget_burn_rows", lambda: _budget_burn_rows(ctx))
+
+
+def _budget_burn_rows(ctx: Ctx) -> DataFrame:
     return cs.budget_burn(projected_costs(ctx), ctx.as_of)
 
 
@@ -82,16 +94,25 @@ def health_rows(ctx: Ctx, start=None, end=None, data_before=None, days: int = 30
     """Hourly service-health rows for request-serving services: metrics, error log
     counts and bad-endpoint counts, for hours in ``[start, end)`` (default: the 30 days
     before ``as_of``), from data earlier than ``data_before`` when given."""
+    if start is None and end is None and data_before is None and days == 30:
+        return ctx.memo("health_rows", lambda: _health_rows(ctx, None, None, None, days))
+    return _health_rows(ctx, start, end, data_before, days)
+
+
+def _health_rows(ctx: Ctx, start, end, data_before, days: int) -> DataFrame:
     a = as_of_ts(ctx.as_of)
     end = end if end is not None else a
     start = start if start is not None else a - F.make_interval(days=F.lit(days))
     points = ctx.table("metric_points")
     logs = ctx.table("log_entries")
     if data_before is not None:
-        points = points.filter(F.col("ts") < data_before)
-        logs = logs.filter(F.col("ts") < data_before)
-    metrics = tm.service_metrics(points).filter((F.col("hour") >= start) & (F.col("hour") < end))
-    signals = lg.service_log_signals(logs).select(
+        metrics_all = tm.service_metrics(points.filter(F.col("ts") < data_before))
+        signals_all = lg.service_log_signals(logs.filter(F.col("ts") < data_before))
+    else:
+        metrics_all = telemetry.service_metric_rows(ctx)
+        signals_all = telemetry.log_signal_rows(ctx)
+    metrics = metrics_all.filter((F.col("hour") >= start) & (F.col("hour") < end))
+    signals = signals_all.select(
         "service_name", "hour", "error_log_count", F.size("bad_endpoints").cast("int").alias("bad_endpoint_count"))
     j = metrics.join(signals, ["service_name", "hour"], "left")
     return j.select(
@@ -135,10 +156,14 @@ def merge_service_health(spark: SparkSession, root: str, as_of: str | None = Non
 def error_rate_spike(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Services whose recent error rate doubled against the weekly baseline."""
     ctx = Ctx(spark, root, as_of)
-    return an.error_rate_spike(tm.service_metrics(ctx.table("metric_points")), ctx.as_of)
+    return an.error_rate_spike(telemetry.service_metric_rows(ctx), ctx.as_of)
 
 
 def job_duration_drift_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("job_duration_drift_rows", lambda: _job_duration_drift_rows(ctx))
+
+
+def _job_duration_drift_rows(ctx: Ctx) -> DataFrame:
     a = as_of_ts(ctx.as_of)
     runs = ctx.table("job_runs")
     cut = a - F.expr("INTERVAL 4 HOURS")
@@ -160,6 +185,10 @@ def idle_sinks(spark: SparkSession, root: str, as_of: str | None = None) -> Data
 
 
 def api_degradation_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("api_degradation_rows", lambda: _api_degradation_rows(ctx))
+
+
+def _api_degradation_rows(ctx: Ctx) -> DataFrame:
     return an.api_degradation(telemetry.api_error_count_rows(ctx), ctx.as_of)
 
 
@@ -169,6 +198,10 @@ def api_degradation(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 
 def host_pressure_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("host_pressure_rows", lambda: _host_pressure_rows(ctx))
+
+
+def _host_pressure_rows(ctx: Ctx) -> DataFrame:
     a = as_of_ts(ctx.as_of)
     return an.host_pressure(tm.host_means(ctx.table("metric_points"), a - F.expr("INTERVAL 2 HOURS"), a))
 
@@ -179,6 +212,10 @@ def host_pressure(spark: SparkSession, root: str, as_of: str | None = None) -> D
 
 
 def job_problem_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("job_problem_rows", lambda: _job_problem_rows(ctx))
+
+
+def _job_problem_rows(ctx: Ctx) -> DataFrame:
     sched = telemetry.schedule_rows(ctx)
     enabled = sched.filter((F.col("state") == "ENABLED") & (F.col("target_type") == "cloud_run_job")).select(
         F.col("target_name").alias("job_name")).distinct()
@@ -195,6 +232,10 @@ def job_problems(spark: SparkSession, root: str, as_of: str | None = None) -> Da
 
 
 def silent_failure_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("silent_failure_rows", lambda: _silent_failure_rows(ctx))
+
+
+def _silent_failure_rows(ctx: Ctx) -> DataFrame:
     return an.silent_failures(health_rows(ctx))
 
 
@@ -204,7 +245,11 @@ def silent_failures(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 
 def endpoint_failure_rows(ctx: Ctx) -> DataFrame:
-    return an.endpoint_failures(lg.service_log_signals(ctx.table("log_entries")))
+    return ctx.memo("endpoint_failure_rows", lambda: _endpoint_failure_rows(ctx))
+
+
+def _endpoint_failure_rows(ctx: Ctx) -> DataFrame:
+    return an.endpoint_failures(telemetry.log_signal_rows(ctx))
 
 
 def endpoint_failures(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -216,6 +261,10 @@ def endpoint_failures(spark: SparkSession, root: str, as_of: str | None = None)
 
 
 def incident_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("incident_rows", lambda: _incident_rows(ctx))
+
+
+def _incident_rows(ctx: Ctx) -> DataFrame:
     h = ctx.table("check_history").filter(F.col("run_ts") <= as_of_ts(ctx.as_of))
     return inc.incident_lifecycle(h)
 
@@ -236,7 +285,11 @@ def incident_rollup(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 
 def suppression_candidates(ctx: Ctx) -> DataFrame:
-    sig = lg.service_log_signals(ctx.table("log_entries")).filter(F.size("bad_endpoints") > 0)
+    return ctx.memo("suppression_candidates", lambda: _suppression_candidates(ctx))
+
+
+def _suppression_candidates(ctx: Ctx) -> DataFrame:
+    sig = telemetry.log_signal_rows(ctx).filter(F.size("bad_endpoints") > 0)
     return sig.select(F.lit("endpoint_failures").alias("alert_type"), "service_name",
                       (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("at"))
 
@@ -257,12 +310,16 @@ def _alert(df: DataFrame, alert_type_col, subject: str, fired_at, provider=None)
 
 
 def detector_alerts(ctx: Ctx) -> DataFrame:
+    return ctx.memo("detector_alerts", lambda: _detector_alerts(ctx))
+
+
+def _detector_alerts(ctx: Ctx) -> DataFrame:
     """Alerts of all detectors at ``as_of`` plus incident alerts, in one shape."""
     a = as_of_ts(ctx.as_of)
     spark = ctx.spark
     frames = [
         _alert(inc.incident_alerts(incident_rows(ctx)), None, "table_name", F.col("fired_at")),
-        _alert(an.error_rate_spike(tm.service_metrics(ctx.table("metric_points")), ctx.as_of), None, "service_name", a),
+        _alert(an.error_rate_spike(telemetry.service_metric_rows(ctx), ctx.as_of), None, "service_name", a),
         _alert(job_duration_drift_rows(ctx), None, "job_name", a),
         _alert(host_pressure_rows(ctx), None, "host", a),
         _alert(job_problem_rows(ctx), None, "job_name", a),
@@ -276,6 +333,10 @@ def detector_alerts(ctx: Ctx) -> DataFrame:
 
 
 def vendor_statuses(ctx: Ctx) -> DataFrame:
+    return ctx.memo("vendor_statuses", lambda: _vendor_statuses(ctx))
+
+
+def _vendor_statuses(ctx: Ctx) -> DataFrame:
     p = ctx.table("vendor_payloads")
     return tm.provider_status(p).select("provider", "polled_at", "overall_status")
 
@@ -287,6 +348,10 @@ def alert_outbox(spark: SparkSession, root: str, as_of: str | None = None) -> Da
 
 
 def all_alerts(ctx: Ctx) -> DataFrame:
+    return ctx.memo("all_alerts", lambda: _all_alerts(ctx))
+
+
+def _all_alerts(ctx: Ctx) -> DataFrame:
     fired = inc.suppress_alerts(suppression_candidates(ctx)).select(
         "alert_type", F.lit("warn").alias("severity"), F.col("service_name").alias("subject"), "fired_at",
         F.lit(None).cast("string").alias("provider"))

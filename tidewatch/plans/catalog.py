@@ -34,6 +34,10 @@ def _listing(ctx: Ctx) -> DataFrame:
 
 
 def _parsed(ctx: Ctx) -> DataFrame:
+    return ctx.memo("parsed_annotations", lambda: _parse_annotation_table(ctx))
+
+
+def _parse_annotation_table(ctx: Ctx) -> DataFrame:
     return cat.parse_annotations(ctx.table("annotations"))
 
 
@@ -98,6 +102,10 @@ def annotation_agreement(spark: SparkSession, root: str, as_of: str | None = Non
 
 
 def catalog_entries(ctx: Ctx) -> DataFrame:
+    return ctx.memo("catalog_entries", lambda: _catalog_entries(ctx))
+
+
+def _catalog_entries(ctx: Ctx) -> DataFrame:
     return cat.build_catalog(_listing(ctx), _parsed(ctx))
 
 
@@ -129,6 +137,10 @@ def review_queue(spark: SparkSession, root: str, as_of: str | None = None) -> Da
 
 
 def listed_measures(ctx: Ctx) -> DataFrame:
+    return ctx.memo("listed_measures", lambda: _listed_measures(ctx))
+
+
+def _listed_measures(ctx: Ctx) -> DataFrame:
     """``(database_name, table_name, measure)``: measure-flagged columns of the latest
     listing, lower-cased with spaces as '_'."""
     flags = cat.classify_columns(_listing(ctx)).filter("measure")
@@ -155,6 +167,10 @@ def _mirror_date_profiles(ctx: Ctx) -> DataFrame:
 
 
 def event_date_choice(ctx: Ctx) -> DataFrame:
+    return ctx.memo("event_date_choice", lambda: _event_date_choice(ctx))
+
+
+def _event_date_choice(ctx: Ctx) -> DataFrame:
     """``(database_name, table_name, event_date_column, source)`` for the monitored tables."""
     listed = cat.snapshot(_listing(ctx)).select(*TABLE_KEY, "name").distinct()
     mirror = ctx.spark.createDataFrame([(mt.database_name, mt.table_name) for mt in MONITORED],
@@ -205,6 +221,11 @@ def pick_event_date(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 def segment_choice(ctx: Ctx, max_segments: int = 3, min_values: int = 3, max_values: int = 65) -> DataFrame:
     """Up to three segment columns per monitored table by priority and exact cardinality."""
+    return ctx.memo(f"segment_choice:{max_segments}:{min_values}:{max_values}",
+                    lambda: _segment_choice(ctx, max_segments, min_values, max_values))
+
+
+def _segment_choice(ctx: Ctx, max_segments: int, min_values: int, max_values: int) -> DataFrame:
     flags = cat.classify_columns(_listing(ctx)).filter("segment")
     positions = cat.snapshot(_listing(ctx)).select(*TABLE_KEY, "name", "position").dropDuplicates(TABLE_KEY + ["name"])
     frames = []
@@ -239,6 +260,10 @@ def select_segments(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 
 def derive_target_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("derive_target_rows", lambda: _derive_target_rows(ctx))
+
+
+def _derive_target_rows(ctx: Ctx) -> DataFrame:
     entries = catalog_entries(ctx).filter(
         ~F.col("engine").contains("View") & ~F.lower("database_name").isin("system", "default"))
     maker = cat.latest_annotation(_parsed(ctx), "maker").select(
@@ -271,6 +296,10 @@ def derive_targets(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 
 def rule_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("rule_rows", lambda: _rule_rows(ctx))
+
+
+def _rule_rows(ctx: Ctx) -> DataFrame:
     targets = derive_target_rows(ctx).filter(F.col("variable") != "")
     full = F.concat_ws(".", "database_name", "table_name")
     seg = targets.select(F.lit("segment_vs_total").alias("rule_kind"), full.alias("a_table"), F.col("variable").alias("a_dimension"),

@@ -55,6 +55,14 @@ class Ctx:
         self.root = root
         self.as_of = as_of or DEFAULT_AS_OF
         self.t = Tables(spark, root)
+        self._memo: dict[str, DataFrame] = {}
+
+    def memo(self, key: str, build) -> DataFrame:
+        """Build a derived DataFrame once per context, so composed jobs reuse one plan
+        (and Spark can reuse its exchanges) instead of rebuilding it."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def table(self, name: str) -> DataFrame:
         return self.t.get(name)

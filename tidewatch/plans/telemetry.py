@@ -19,7 +19,7 @@ def _points(ctx: Ctx, before=None) -> DataFrame:
 def service_metrics(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Hourly request, error, latency and instance figures per service."""
     ctx = Ctx(spark, root, as_of)
-    return tm.service_metrics(_points(ctx))
+    return service_metric_rows(ctx)
 
 
 def host_metrics(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -35,6 +35,10 @@ def job_duration_baseline(spark: SparkSession, root: str, as_of: str | None = No
 
 
 def job_status_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("job_status_rows", lambda: _job_status_rows(ctx))
+
+
+def _job_status_rows(ctx: Ctx) -> DataFrame:
     runs = ctx.table("job_runs")
     return tm.job_status(runs, tm.job_duration_baseline(runs, ctx.as_of), ctx.as_of)
 
@@ -51,6 +55,10 @@ def job_executions(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 
 def schedule_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("schedule_rows", lambda: _schedule_rows(ctx))
+
+
+def _schedule_rows(ctx: Ctx) -> DataFrame:
     return tm.schedule_targets(ctx.table("job_schedules"))
 
 
@@ -94,7 +102,15 @@ def account_status(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 
 def _entries(ctx: Ctx) -> DataFrame:
-    return lg.enrich(lg.distinct_entries(ctx.table("log_entries")))
+    return ctx.memo("log_entries_enriched", lambda: lg.enrich(lg.distinct_entries(ctx.table("log_entries"))))
+
+
+def service_metric_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("service_metrics", lambda: tm.service_metrics(ctx.table("metric_points")))
+
+
+def log_signal_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("service_log_signals", lambda: lg.service_log_signals(ctx.table("log_entries")))
 
 
 def _day_entries(ctx: Ctx) -> DataFrame:
@@ -123,7 +139,7 @@ def normalize_endpoints(spark: SparkSession, root: str, as_of: str | None = None
 
 def service_log_signals(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Per service and hour: application errors and failing endpoints."""
-    return lg.service_log_signals(Ctx(spark, root, as_of).table("log_entries"))
+    return log_signal_rows(Ctx(spark, root, as_of))
 
 
 def attribute_errors(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -132,6 +148,10 @@ def attribute_errors(spark: SparkSession, root: str, as_of: str | None = None) -
 
 
 def background_error_rows(ctx: Ctx) -> DataFrame:
+    return ctx.memo("background_error_rows", lambda: _background_error_rows(ctx))
+
+
+def _background_error_rows(ctx: Ctx) -> DataFrame:
     return lg.background_errors(_day_entries(ctx))
 
 
@@ -169,6 +189,10 @@ def log_search(spark: SparkSession, root: str, as_of: str | None = None) -> Data
 
 def api_error_count_rows(ctx: Ctx, days: int = 30) -> DataFrame:
     """Per provider and hour of the window: log lines naming it and errors among them."""
+    return ctx.memo(f"api_error_counts:{days}", lambda: _api_error_count_rows(ctx, days))
+
+
+def _api_error_count_rows(ctx: Ctx, days: int) -> DataFrame:
     providers = [r[0] for r in ctx.table("vendor_payloads").select("provider").distinct().collect() if r[0] is not None]
     a = as_of_ts(ctx.as_of)
     start = a - F.make_interval(days=F.lit(days))
