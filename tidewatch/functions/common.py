@@ -55,9 +55,15 @@ def as_of_ts(as_of) -> Column:
     return F.lit(str(as_of)).cast("timestamp")
 
 
+#: Characters trimmed as white space: the ASCII controls and Unicode spaces that count as space in text.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+              "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(col) -> Column:
-    """Trim leading and trailing white space, Unicode included (``trim`` keeps tabs)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"(?U)^\s+|\s+$", "")
+    """Trim leading and trailing white space, tabs and Unicode spaces included
+    (plain ``trim`` only removes spaces)."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
 
 
 def parse_event_time(col) -> Column:
