@@ -86,7 +86,9 @@ def budget_projection(daily: DataFrame, budgets: DataFrame) -> DataFrame:
     usable = F.coalesce(F.col("budget_usd"), F.lit(0.0)) != 0
 
     def pct(c):
-        return F.when(usable, F.round(c * D / d / F.col("budget_usd") * 100.0, 2))
+        # Decimal arithmetic, so a value such as 31.875 rounds half up as written.
+        exact = c.cast("decimal(38,12)") * D * 100 / (d * F.col("budget_usd").cast("decimal(38,12)"))
+        return F.when(usable, F.round(exact, 2).cast("double"))
 
     return j.select("source", "resource", "day", "cost_usd", "budget_usd", "mtd_cost",
                     pct(F.col("cost_usd")).alias("pct_as_coded"), pct(F.col("mtd_cost")).alias("pct_mtd"))
