@@ -1,5 +1,5 @@
 -- Resources whose month-to-date projection on the last day reaches 70 or 90 percent of budget.
-WITH ok AS (SELECT * FROM vendor_payloads WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+WITH ok AS (SELECT * FROM vendor_payloads WHERE http_status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)),
 usage AS (
   SELECT provider, fetched_at, json_extract_string(li, '$.name') AS resource, TRY_CAST(json_extract_string(d, '$.date') AS DATE) AS day,
          TRY_CAST(json_extract(li, '$.cost.amount') AS DOUBLE) AS amount, false AS credit
