@@ -208,3 +208,18 @@ def test_cron_parsing(spark):
     assert got[0].c.valid and sorted(got[0].c.minute) == [0, 15, 30, 45] and sorted(got[0].c.hour) == [0, 2, 4, 6]
     assert not got[1].c.valid and not got[2].c.valid
     assert got[3].c.valid and got[3].c.dow == [0]
+
+
+def test_approx_cardinality_within_tolerance(spark, data_dir):
+    import os
+
+    from tidewatch.operators.profile import approx_cardinality
+
+    df = spark.read.parquet(os.path.join(data_dir, "sf0.01", "sales_cdc.parquet"))
+    exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).collect()[0].asDict()
+    got = {r.column_name: r.approx_distinct for r in approx_cardinality(df).collect()}
+    for col, n in exact.items():
+        if n < 100:
+            assert got[col] == n, col
+        else:
+            assert abs(got[col] - n) <= 0.05 * n, (col, got[col], n)

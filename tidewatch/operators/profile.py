@@ -112,7 +112,7 @@ def low_cardinality_samples(df: DataFrame, columns: dict[str, Column], max_value
     return kept.join(samples, "column_name").select("column_name", F.col("n_values").cast("int"), "sample_values")
 
 
-def approx_cardinality(df: DataFrame, exact_below: int = 1000, rsd: float = 0.02) -> DataFrame:
+def approx_cardinality(df: DataFrame, exact_below: int = 1000, rsd: float = 0.015) -> DataFrame:
     """Approximate distinct non-NULL count of every column (HyperLogLog++ with ``rsd``
     relative error) in one pass.  Columns estimated under ``exact_below`` are then
     recounted exactly; that second pass shuffles only their few distinct values.  Only
