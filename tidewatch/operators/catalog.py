@@ -496,12 +496,18 @@ def cross_source_rules(catalog: DataFrame, measures: DataFrame, max_pairs: int =
     a = lists.select("concept", "measure", F.col("t").alias("a_table"),
                      F.explode(F.sequence(F.col("idx") + 1, F.col("idx") + max_pairs)).alias("idx"))
     b = lists.select("concept", "measure", "idx", F.col("t").alias("b_table"))
-    pairs = a.join(b, ["concept", "measure", "idx"])
-    prio = F.coalesce(F.array_position(F.array(*[F.lit(m) for m in PREFERRED_MEASURES]), F.col("measure")).cast("int"),
-                      F.lit(len(PREFERRED_MEASURES) + 1))
-    chosen = pairs.groupBy("concept", "a_table", "b_table").agg(F.min(F.struct(prio.alias("p"), F.col("measure").alias("m"))).alias("x"))
+    pairs = a.join(b, ["concept", "measure", "idx"]).select("concept", "a_table", "b_table").distinct()
     wr = Window.partitionBy("concept").orderBy("a_table", "b_table")
-    return chosen.withColumn("rk", F.row_number().over(wr)).filter(F.col("rk") <= max_pairs).select(
+    first = pairs.withColumn("rk", F.row_number().over(wr)).filter(F.col("rk") <= max_pairs)
+    # The chosen pairs (at most max_pairs per concept) are joined back to both tables'
+    # full measure sets, so the preferred shared measure is exact.
+    ma = lists.select("concept", F.col("t").alias("a_table"), "measure")
+    mb = lists.select("concept", F.col("t").alias("b_table"), "measure")
+    shared = first.join(ma, ["concept", "a_table"]).join(mb, ["concept", "b_table", "measure"])
+    pos = F.array_position(F.array(*[F.lit(m) for m in PREFERRED_MEASURES]), F.col("measure")).cast("int")
+    prio = F.when(pos > 0, pos).otherwise(F.lit(len(PREFERRED_MEASURES) + 1))
+    chosen = shared.groupBy("concept", "a_table", "b_table").agg(F.min(F.struct(prio.alias("p"), F.col("measure").alias("m"))).alias("x"))
+    return chosen.select(
         "concept", "a_table", "b_table", F.col("x.m").alias("measure"),
         F.lit(tolerance).alias("tolerance_pct"), F.lit("a≈b").alias("direction"), F.lit("observe").alias("status"))
 

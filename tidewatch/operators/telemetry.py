@@ -257,8 +257,19 @@ def next_cron_time(df: DataFrame, after_col: str, cron_col: str, tz_col: str, ho
     first_m_today = F.when(first_h_today == sh, F.try_element_at(later_minutes, F.lit(1))).otherwise(F.try_element_at(minutes, F.lit(1)))
     h = F.when(same_day, first_h_today).otherwise(F.try_element_at(hours, F.lit(1)))
     m = F.when(same_day, first_m_today).otherwise(F.try_element_at(minutes, F.lit(1)))
-    local_due = F.make_timestamp_ntz(F.year("__day"), F.month("__day"), F.dayofmonth("__day"), h, m, F.lit(0))
-    due = F.to_utc_timestamp(local_due.cast("timestamp"), F.col("__tz"))
+
+    def to_utc(hh, mm):
+        local_due = F.make_timestamp_ntz(F.year("__day"), F.month("__day"), F.dayofmonth("__day"), hh, mm, F.lit(0))
+        return local_due, F.to_utc_timestamp(local_due.cast("timestamp"), F.col("__tz"))
+
+    local1, due1 = to_utc(h, m)
+    # A wall-clock time skipped by a daylight-saving jump does not exist that day; the
+    # next allowed hour after it does (clock gaps are whole hours).
+    exists = F.from_utc_timestamp(due1, F.col("__tz")).cast("timestamp_ntz") == local1
+    h2 = F.try_element_at(F.filter(hours, lambda x: x > h), F.lit(1))
+    local2, due2 = to_utc(h2, F.try_element_at(minutes, F.lit(1)))
+    exists2 = F.from_utc_timestamp(due2, F.col("__tz")).cast("timestamp_ntz") == local2
+    due = F.when(exists, due1).when(h2.isNotNull() & exists2, due2)
     firsts = (
         days.filter(day_ok & h.isNotNull() & m.isNotNull())
         .select("__id", due.alias("due"))
