@@ -127,7 +127,8 @@ def reconciliation_report(spark: SparkSession, root: str, as_of: str | None = No
     promo = checks.promote_rules(h.filter(F.col("run_ts") <= as_of_ts(ctx.as_of))).select("rule_id", F.col("status").alias("rule_status"))
     w = Window.partitionBy("rule_id").orderBy(F.desc("run_ts"), F.desc(status_rank("status")), "observed")
     one = latest.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1")
-    return one.join(promo, "rule_id", "left").select(
+    promo = promo.withColumnRenamed("rule_id", "p_rule_id")
+    return one.join(promo, one["rule_id"].eqNullSafe(promo["p_rule_id"]), "left").select(
         "rule_id", "run_ts", "status", num("$.a").alias("a"), num("$.b").alias("b"), num("$.diff_pct").alias("diff_pct"), "rule_status")
 
 
