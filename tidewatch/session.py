@@ -59,14 +59,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files`` would).
 
     Needed only by the few operators that run Python on executors (stateful
-    streaming functions); a cluster that installs the package can skip it.
+    streaming functions).  A cluster that installs the package on its executors
+    sets ``tidewatch.shipPackage=false`` to skip it.
     """
     import os
     import shutil
     import tempfile
 
     key = id(spark.sparkContext)
-    if key in _SHIPPED:
+    if key in _SHIPPED or spark.conf.get("tidewatch.shipPackage", "true").lower() == "false":
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="tidewatch-pkg-")
