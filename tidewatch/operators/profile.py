@@ -113,18 +113,22 @@ def low_cardinality_samples(df: DataFrame, columns: dict[str, Column], max_value
 
 
 def approx_cardinality(df: DataFrame, exact_below: int = 1000, rsd: float = 0.015) -> DataFrame:
-    """Approximate distinct non-NULL count of every column (HyperLogLog++ with ``rsd``
-    relative error) in one pass.  Columns estimated under ``exact_below`` are then
-    recounted exactly; that second pass shuffles only their few distinct values.  Only
-    the per-column estimates (one row per column) reach the driver, to pick them.
+    """Approximate distinct non-NULL count of every column, HyperLogLog++ at ``rsd``
+    relative error.
+
+    Columns are unpivoted to ``(column_name, value)`` in the map stage and estimated
+    by one grouped aggregate, so each column keeps a single sketch however wide the
+    table is.  Columns estimated under ``exact_below`` are then recounted exactly;
+    that pass shuffles only their few distinct values.  Only the per-column
+    estimates (one row per column) reach the driver, to pick those columns.
     """
     cols = df.columns
-    approx = df.agg(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.approx_count_distinct(c, rsd).alias("n")) for c in cols]).alias("a")
-    ).select(F.inline("a"))
+    values = {c: F.col(c) for c in cols}
+    approx = unpivot_values(df, values).groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n"))
     estimates = {r["column_name"]: r["n"] for r in approx.collect()}
-    small = [c for c in cols if estimates[c] < exact_below]
-    rows = approx.select("column_name", F.col("n").cast("double").alias("approx_distinct"))
+    small = [c for c in cols if estimates.get(c, 0) < exact_below]
+    rows = df.sparkSession.createDataFrame([(c, float(estimates.get(c, 0))) for c in cols],
+                                           "column_name string, approx_distinct double")
     if not small:
         return rows
     exact = (
