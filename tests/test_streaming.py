@@ -74,8 +74,7 @@ def test_stream_service_counts_equal_batch(spark, sf001, tmp_path):
     points = spark.read.parquet(os.path.join(sf001, "metric_points.parquet"))
     folder = split_files(spark, points.unionByName(points.limit(200)), str(tmp_path / "points"), parts=4)
     got = sj.run_service_counts(spark, folder, str(tmp_path / "w"), points.schema, max_files=1)
-    want = tm.service_metrics(points).filter(F.col("request_count") > 0).select("service_name", "hour", "request_count", "error_count", "error_rate_pct")
-    got = got.join(want.select("service_name", "hour"), ["service_name", "hour"], "left_semi")
+    want = tm.service_metrics(points).select("service_name", "hour", "request_count", "error_count", "error_rate_pct")
     assert rows(got) == rows(want)
 
 
