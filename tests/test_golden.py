@@ -223,3 +223,18 @@ def test_approx_cardinality_within_tolerance(spark, data_dir):
             assert got[col] == n, col
         else:
             assert abs(got[col] - n) <= 0.05 * n, (col, got[col], n)
+
+
+def test_error_bursts_across_minute_buckets(spark):
+    base = dt.datetime(2026, 6, 30, 10, 0, 58)
+    offsets = [0, 1.5, 3.5, 5.5, 9, 10, 70, 71.9, 200]
+    rows = [(i, "svc", base + dt.timedelta(seconds=s), f"l{i}") for i, s in enumerate(offsets)]
+    rows += [(100 + i, "other", base + dt.timedelta(seconds=s), f"o{i}") for i, s in enumerate([0, 2, 4.5])]
+    df = spark.createDataFrame(rows, "log_id bigint, service_name string, ts timestamp, line string")
+    got = sorted((r.service_name, r.event_start, r.n_lines) for r in logs.error_bursts(df).collect())
+    b = base
+    assert got == [
+        ("other", b, 2), ("other", b + dt.timedelta(seconds=4.5), 1),
+        ("svc", b, 4), ("svc", b + dt.timedelta(seconds=9), 2), ("svc", b + dt.timedelta(seconds=70), 2),
+        ("svc", b + dt.timedelta(seconds=200), 1),
+    ]

@@ -174,8 +174,32 @@ def background_errors(entries: DataFrame) -> DataFrame:
 
 
 def error_bursts(background: DataFrame, gap_seconds: int = 2) -> DataFrame:
-    """Sessions of background errors per service: a gap over ``gap_seconds`` starts a new one."""
-    s = background.groupBy("service_name", F.session_window("ts", f"{gap_seconds} seconds").alias("sw")).agg(
+    """Sessions of background errors per service: a gap over ``gap_seconds`` starts a new
+    one (a gap of exactly ``gap_seconds`` continues it).
+
+    Rows are ordered within ``(service, minute)`` buckets, so a service with most of
+    the errors is spread over many tasks.  A bucket's first row looks back to the last
+    row of the service's previous non-empty bucket, and rows whose burst began in an
+    earlier bucket inherit its start through a per-(service, bucket) summary, which
+    has at most one row per minute.
+    """
+    gap_us = gap_seconds * 1_000_000
+    rows = background.withColumn("__b", F.floor(F.unix_seconds("ts") / 60)).withColumn("__t", F.unix_micros("ts"))
+    summary = rows.groupBy("service_name", "__b").agg(F.max("__t").alias("__last"))
+    sw = Window.partitionBy("service_name").orderBy("__b")
+    summary = summary.withColumn("__prev_last", F.lag("__last").over(sw))
+    w = Window.partitionBy("service_name", "__b").orderBy("__t", "log_id")
+    rows = rows.join(summary.select("service_name", "__b", "__prev_last"), ["service_name", "__b"])
+    prev = F.coalesce(F.lag("__t").over(w), F.col("__prev_last"))
+    rows = rows.withColumn("__new", prev.isNull() | ((F.col("__t") - prev) > gap_us))
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("__start_in_bucket", F.max(F.when(F.col("__new"), F.col("__t"))).over(upto))
+    starts = rows.groupBy("service_name", "__b").agg(F.max(F.when(F.col("__new"), F.col("__t"))).alias("__bucket_start"))
+    carried = starts.withColumn(
+        "__carry", F.last("__bucket_start", ignorenulls=True).over(sw.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = rows.join(carried.select("service_name", "__b", "__carry"), ["service_name", "__b"])
+    rows = rows.withColumn("__event", F.coalesce("__start_in_bucket", "__carry"))
+    s = rows.groupBy("service_name", "__event").agg(
         F.min("ts").alias("event_start"), F.max("ts").alias("event_end"), F.count(F.lit(1)).cast("int").alias("n_lines"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("ts", "log_id", "line"))), lambda x: x["line"]), "\n").alias("text"),
     )
