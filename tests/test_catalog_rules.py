@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from tidewatch.operators import catalog
 
 T0 = dt.datetime(2026, 6, 30, 22)

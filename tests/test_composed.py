@@ -49,7 +49,7 @@ def test_annotation_agreement_and_repairs(spark):
                                       "annotated_at timestamp, payload string")
     parsed = catalog.parse_annotations(ann)
     errors = {(r.table_name, r.annotator): r.errors for r in parsed.collect()}
-    assert errors[("d", "t1")] if False else errors[("t1", "checker")] == []
+    assert errors[("t1", "checker")] == []
     assert errors[("t4", "maker")] == ["unparseable"]
     assert errors[("t5", "maker")] == ["range:expected_cadence_weeks"]
     got = {r.table_name: (r.agreed, r.needs_review, r.reason) for r in catalog.annotation_agreement(parsed).collect()}

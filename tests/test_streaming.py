@@ -9,7 +9,6 @@ from tidewatch.operators import cdc, incidents, logs
 from tidewatch.operators import telemetry as tm
 from tidewatch.plans import alerts
 from tidewatch.plans.context import SALES, Ctx
-from tidewatch.sources.tables import SALES_CDC_SCHEMA
 from tidewatch.streaming import jobs as sj
 from tidewatch.streaming.store import file_stream
 

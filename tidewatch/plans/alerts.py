@@ -316,7 +316,6 @@ def detector_alerts(ctx: Ctx) -> DataFrame:
 def _detector_alerts(ctx: Ctx) -> DataFrame:
     """Alerts of all detectors at ``as_of`` plus incident alerts, in one shape."""
     a = as_of_ts(ctx.as_of)
-    spark = ctx.spark
     frames = [
         _alert(inc.incident_alerts(incident_rows(ctx)), None, "table_name", F.col("fired_at")),
         _alert(an.error_rate_spike(telemetry.service_metric_rows(ctx), ctx.as_of), None, "service_name", a),
@@ -328,7 +327,6 @@ def _detector_alerts(ctx: Ctx) -> DataFrame:
         _alert(api_degradation_rows(ctx), None, "provider", a, provider="provider"),
         _alert(budget_burn_rows(ctx), None, "source", a),
     ]
-    del spark
     return reduce(lambda x, y: x.unionByName(y), frames)
 
 

@@ -7,14 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.common import (
-    MICROS_PER_HOUR,
-    age_micros,
-    as_of_ts,
-    classify_age,
-    parse_event_time,
-    parse_measure,
-)
+from tidewatch.functions.common import as_of_ts, parse_event_time, parse_measure
 from tidewatch.operators import cdc, checks, profile
 from tidewatch.plans.context import MONITORED, ORDERS, SALES, Ctx
 
