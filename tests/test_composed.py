@@ -204,3 +204,20 @@ def test_merge_by_key_overwrites_with_nulls_and_is_idempotent(spark):
     want = [("a", 1, 10.0), ("b", 1, None), ("c", 1, 30.0)]
     assert sorted(tuple(r) for r in once.collect()) == sorted(want, key=str)
     assert sorted(tuple(r) for r in twice.collect()) == sorted(want, key=str)
+
+
+def test_history_append_is_idempotent_with_null_columns(spark, tmp_path):
+    from tidewatch.sources.sinks import append_history
+
+    path = str(tmp_path / "history")
+    old = spark.createDataFrame([(T0 - dt.timedelta(days=1), "db", "t", "", "volume", "ok", "{}", None)],
+                                "run_ts timestamp, database_name string, table_name string, variable string, check_type string, "
+                                "status string, observed string, rule_id string").withColumn("run_date", F.to_date("run_ts"))
+    old.write.partitionBy("run_date").parquet(path)
+    batch = spark.createDataFrame([("db", "t", "", "volume", "warn", "{}", None), ("db", "t", "", "reconciliation", "ok", None, "r1")],
+                                  "database_name string, table_name string, variable string, check_type string, status string, "
+                                  "observed string, rule_id string")
+    append_history(spark, path, batch, AS_OF)
+    append_history(spark, path, batch, AS_OF)
+    got = {str(r.run_date): r.n for r in spark.read.parquet(path).groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == {"2026-06-30": 1, "2026-07-01": 2}

@@ -17,5 +17,10 @@ def append_history(spark: SparkSession, path: str, batch: DataFrame, run_ts, ts_
     if exists:
         day = F.to_date(as_of_ts(run_ts))
         stored = spark.read.parquet(path).filter((F.col(date_col) == day) & (F.col(ts_col) == as_of_ts(run_ts)))
-        stamped = stamped.join(stored.select(*stamped.columns), stamped.columns, "left_anti")
+        stored = stored.select(*[F.col(c).alias(f"__s_{c}") for c in stamped.columns])
+        same = [stamped[c].eqNullSafe(stored[f"__s_{c}"]) for c in stamped.columns]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        stamped = stamped.join(stored, cond, "left_anti")
     stamped.write.mode("append").partitionBy(date_col).parquet(path)
