@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import re
+import shutil
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 #: Settings every tidewatch job relies on: UTC wall clock and adaptive execution.
@@ -37,19 +43,30 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and every executor can read and write.
 
-    A cluster names a shared folder there.  Only when it is unset (local runs and
-    tests) is ``fallback`` used, and then it is also registered with the context.
+    This is ``spark.checkpoint.dir`` where the cluster names one.  Where it is unset, a
+    single-machine session gets a new temporary folder, and a cluster the user's home
+    folder in Hadoop's default file system.  Either is then registered with the context,
+    so that ``DataFrame.checkpoint()`` uses the same place.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    context = spark.sparkContext
+    known = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if known:
+        return known.rstrip("/")
+    if re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        folder = tempfile.mkdtemp(prefix="tidewatch-")
+    else:
+        hadoop = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+        folder = f"{hadoop.getHomeDirectory()}/tidewatch"
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` below the shared folder."""
+    return f"{shared_folder(spark)}/tidewatch/{job}/{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[int] = set()
@@ -62,10 +79,6 @@ def ship_package(spark: SparkSession) -> None:
     streaming functions).  A cluster that installs the package on its executors
     sets ``tidewatch.shipPackage=false`` to skip it.
     """
-    import os
-    import shutil
-    import tempfile
-
     key = id(spark.sparkContext)
     if key in _SHIPPED or spark.conf.get("tidewatch.shipPackage", "true").lower() == "false":
         return
