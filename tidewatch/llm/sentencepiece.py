@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 from tidewatch.llm.arrow import slices
 from tidewatch.session import ship_package
 
+#: The model file in a folder of tokenizers.
+MODEL = "piece_bpe_32k.model"
+
 MARKER = "▁"
 
 #: A space that ends a word; further spaces belong to the next word.
@@ -108,9 +111,9 @@ def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text") -> Da
 def document_ids(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Per document, the number and digest of its ids and the digest of the decoded text.
 
-    The model defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    The model defaults to ``MODEL`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return encode_texts(docs, model_path).select(
         "doc_id",

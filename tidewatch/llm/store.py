@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewatch.session import run_folder
 
@@ -12,3 +13,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of a few numbers that may be broadcast; larger tables are joined by a shuffle.
+BROADCAST_ROWS = 4_000_000
+
+
+def sized(ids: DataFrame) -> DataFrame:
+    """``ids``, a stored table of a few numbers a row, marked for broadcast if it is small enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
