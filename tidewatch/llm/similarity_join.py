@@ -5,9 +5,9 @@ two sketches is at most the number of shingles that only one of the sets has.  S
 band of sizes: the sketch of a band has so many blocks that two similar sets agree on some of them, and agreeing blocks
 make candidates, which are verified on the whole sets.  Sets too small to fill blocks are joined on single shingles.
 
-Of sets that share a block, each is first compared with the smallest one.  Only where that leaves a block with sets
-of several components are the others compared, so a large group of near copies costs a comparison for each
-member and not for each pair.
+Of sets that share a block, each is first compared with the one that comes first.  Only where that leaves a block with
+sets of several components are the others compared, so a large group of near copies costs a few comparisons for
+each member and not one for each pair.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ SMALL = 64
 #: much as they can; such a pair is missed with a probability of about exp(-AGREEING), others far less often.
 AGREEING = 14
 
+#: Texts that a task compares with one other at most.
+PARTNERS = 1_000
+
 #: Words of 64 bits in the sketch that rules out dissimilar candidates.
 SKETCH = 4
 
@@ -94,6 +97,11 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8), bitorder="little").view(np.int64)
 
 
+def set_id(shingles: np.ndarray) -> int:
+    """A fingerprint that equal sets share."""
+    return int((mixed(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))).astype(np.int64))
+
+
 def describe(docs: DataFrame, percent: int) -> DataFrame:
     """Per document, the size, fingerprint, sketch and join keys of its shingle set.
 
@@ -109,7 +117,7 @@ def describe(docs: DataFrame, percent: int) -> DataFrame:
             for part in slices(batch, 1):
                 sizes, ids, sketches, keys = [], [], [], []
                 for shingles in shingle_sets(part.column(1)):
-                    own = int((mixed(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))).astype(np.int64))
+                    own = set_id(shingles)
                     new = len(shingles) > 0 and own not in seen
                     seen.add(own)
                     sizes.append(len(shingles))
@@ -127,20 +135,6 @@ def listed(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays) if arrays else np.empty(0, np.int64)))
 
 
-def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of the sets in ``wanted`` (``doc_id``, ``set_id``), read again from the texts."""
-    rows = docs.select("doc_id", "text").join(sized(stored(wanted, "similarity_wanted")), "doc_id")
-    schema = T.StructType([T.StructField("set_id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 0):
-                sets = [shingles.view(np.int64) for shingles in shingle_sets(part.column(0))]
-                yield pa.RecordBatch.from_arrays([part.column(1), listed(sets)], names=schema.names)
-
-    return rows.select("text", "set_id").mapInArrow(read, schema).dropDuplicates(["set_id"])
-
-
 def may_be_similar(percent: int) -> Column:
     """Whether sizes and sketches of ``a`` and ``b`` allow a similarity of ``percent``."""
     sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
@@ -150,14 +144,42 @@ def may_be_similar(percent: int) -> Column:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of set ids that are similar, by their whole sets."""
+    """The pairs (``a``, ``b``) of set ids that are similar, by their whole sets.
+
+    The text of ``a`` and those of its partners meet in a task, in sorted order, so that one set is kept
+    in memory at a time.  Partners are dealt over several tasks where there are more than ``PARTNERS``.
+    """
     pairs = stored(pairs, "similarity_pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    shingles = stored(sets_of(docs, sets.select("doc_id", "set_id").join(ids, "set_id", "left_semi")), "similarity_sets")
-    one, other = (shingles.select(F.col("set_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return stored(pairs.join(one, "a").join(other, "b").where(common * 100 >= union * percent).select("a", "b"), "similarity_links")
+    tasks = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("tasks"))
+    pairs = pairs.join(tasks, "a").select("a", "b", F.pmod(F.xxhash64("b"), "tasks").alias("task"))
+    texts = pairs.unionByName(pairs.select("a", F.col("a").alias("b"), "task").distinct())
+    texts = texts.join(sets.select(F.col("set_id").alias("b"), "doc_id"), "b")
+    rows = docs.select("doc_id", "text").join(sized(stored(texts, "similarity_texts")), "doc_id").select("a", "b", "text", "task")
+    rows = rows.repartition("a", "task").sortWithinPartitions("a", "task", F.col("a") != F.col("b"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one, of_one = None, np.empty(0, np.uint64)
+        for batch in batches:
+            for part in slices(batch, 2):
+                links = []
+                for a, b, shingles in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), shingle_sets(part.column(2))):
+                    if set_id(shingles) != b:
+                        continue  # another text under a repeated id
+                    if a == b:
+                        one, of_one = a, shingles
+                    elif a == one:
+                        common = len(np.intersect1d(of_one, shingles, assume_unique=True))
+                        if common * 100 >= (len(of_one) + len(shingles) - common) * percent:
+                            links.append((a, b))
+                yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    return stored(rows.mapInArrow(compare, "a long, b long"), "similarity_links")
+
+
+def with_parts(rows: DataFrame, column: str, found: DataFrame) -> DataFrame:
+    """Add the component of the sets in ``column``; an unlinked set is its own."""
+    found = found.select(F.col("node").alias(column), F.col("component").alias(f"{column}_part"))
+    return rows.join(found, column, "left").withColumn(f"{column}_part", F.coalesce(f"{column}_part", column))
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -184,15 +206,24 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # running over sorted rows, the first id needs no memory for a block that many sets share
     sharing = Window.partitionBy("key").orderBy("set_id").rowsBetween(Window.unboundedPreceding, 0)
     shared = stored(rows.withColumn("first", F.first("set_id").over(sharing)).where("set_id != first"), "similarity_blocks")
-    links = verified(candidates(shared.select(F.col("first").alias("x"), F.col("set_id").alias("y"))), docs, sets, percent)
 
+    # most sets are linked by one comparison with the least of all sets that they share a block with
+    nearest = shared.groupBy("set_id").agg(F.min("first").alias("x")).select("x", F.col("set_id").alias("y"))
+    links = verified(candidates(nearest), docs, sets, percent)
+
+    # the others are compared with the first set of each of their blocks, if that isn't connected yet
     found = components(links)
-    placed = shared.distinct().join(found, F.col("set_id") == F.col("node"), "left").select("key", "set_id", F.coalesce("component", "set_id").alias("part"))
+    placed = with_parts(with_parts(shared.distinct(), "first", found), "set_id", found)
+    apart = placed.where("first_part != set_id_part").select(F.col("first").alias("x"), F.col("set_id").alias("y"))
+    links = links.unionByName(verified(candidates(apart), docs, sets, percent))
+
+    # and where a block still has sets of several components, all pairs across them are
+    placed = with_parts(shared.select("key", "set_id").distinct(), "set_id", components(links)).withColumnRenamed("set_id_part", "part")
     split = placed.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("key")
-    mixed_rows = stored(placed.join(split, "key", "left_semi").join(sets.drop("doc_id"), "set_id"), "similarity_mixed")
-    others = mixed_rows.alias("a").join(mixed_rows.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & may_be_similar(percent))
-    others = others.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-    links = links.unionByName(verified(others, docs, sets, percent))
+    several = stored(placed.join(split, "key", "left_semi").join(sets.drop("doc_id"), "set_id"), "similarity_mixed")
+    across = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & may_be_similar(percent)
+    others = several.alias("a").join(several.alias("b"), across).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+    links = links.unionByName(verified(others.distinct(), docs, sets, percent))
 
     found = components(links)
     placed = described.select("doc_id", "n_shingles", "set_id").join(found, F.col("set_id") == F.col("node"), "left")
