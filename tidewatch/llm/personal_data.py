@@ -29,8 +29,12 @@ PATTERNS = {
 #: What a text must hold to be searched for a kind.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 
-#: An identifier-like token that follows two words, and these words.
-CONTEXT = r"(?<![^\s])([^\s]{1,40})\s([^\s]{1,40})\s(?=([^\s]{0,80}[0-9@][^\s]{0,80})(?![^\s]))"
+#: A word with a digit or an at sign, and the two words before it.
+TOKEN = r"(?<![^\s])[^\s0-9@]*+[0-9@][^\s]*+"
+CONTEXT = r"(?:^|\s)([^\s]+\s+[^\s]+)\s+$"
+
+#: The kind of spans that contexts give away.
+FOUND = "identifier"
 
 #: Rounds of scoring; least confidence of a pattern; least number of different instances that it needs.
 ROUNDS, CONFIDENCE, LEAST_INSTANCES = 3, 0.8, 5
@@ -56,18 +60,76 @@ def valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def base_spans(text: Column, kind: str) -> Column:
-    """Leftmost matches of a kind, as structs of kind, start, end (in code points) and value."""
+def located(text: Column, pattern: str) -> Column:
+    """Matches of a pattern as structs of start, end (in code points), value and up to 100 characters before."""
     # what lies between the matches gives their places
-    matches = F.regexp_extract_all(text, F.lit(f"({PATTERNS[kind]})"), F.lit(1))
-    gaps = F.split(text, PATTERNS[kind], -1)
+    matches = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
+    gaps = F.split(text, pattern, -1)
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("value"))
-    first = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+    first = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("spans"))
 
     def add(found: Column, x: Column) -> Column:
         start = found["end"] + F.char_length(x["gap"])
         end = start + F.char_length(x["value"])
-        return F.struct(end.alias("end"), F.array_append(found["spans"], F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))).alias("spans"))
+        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(100)).alias("before"))
+        return F.struct(end.alias("end"), F.array_append(found["spans"], span).alias("spans"))
+
+    return F.aggregate(pairs, first, add)["spans"]
 
-    spans = F.filter(F.aggregate(pairs, first, add)["spans"], lambda x: valid(kind, x["value"]))
-    return F.when(F.regexp_like(text, F.lit(HINTS[kind])), spans).otherwise(first["spans"])
+
+def base_spans(text: Column, kind: str) -> Column:
+    """Leftmost matches of a kind that are valid, as structs of kind, start and end."""
+    spans = F.filter(located(text, PATTERNS[kind]), lambda x: valid(kind, x["value"]))
+    spans = F.transform(spans, lambda x: F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+    return F.when(F.regexp_like(text, F.lit(HINTS[kind])), spans).otherwise(none)
+
+
+def trusted_contexts(mentions: DataFrame) -> DataFrame:
+    """Contexts that nearly always stand before personal data.
+
+    ``mentions`` has ``context``, ``value`` and ``seed``, whether a base pattern found the value.  A context is as sure as its
+    different values are on average, and a value that is no seed as its surest context.
+    """
+    edges = mentions.groupBy("context", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
+    wide = edges.groupBy("context").agg(F.count("*").alias("values")).where(F.col("values") >= LEAST_INSTANCES)
+    edges = stored(edges.join(wide, "context"), "context_edges")
+    scores = edges.select("context", "value", F.col("seed").alias("score"))
+    for _ in range(ROUNDS):
+        contexts = scores.groupBy("context").agg(F.avg("score").alias("sure"))
+        values = edges.join(contexts, "context").groupBy("value").agg(F.greatest(F.max("seed"), F.max("sure")).alias("score"))
+        scores = stored(edges.select("context", "value").join(values, "value"), "context_scores")
+    return scores.groupBy("context").agg(F.avg("score").alias("sure")).where(F.col("sure") >= CONFIDENCE).select("context")
+
+
+def personal_spans(docs: DataFrame) -> DataFrame:
+    """Spans of personal data in every row of ``docs`` (``doc_id``, ``text``).
+
+    Returns ``doc_id``, ``base``, the spans of the base patterns by kind and start, and ``found``, further identifiers that
+    their contexts give away, by start.  A span has ``kind``, ``start`` and ``end`` in code points, the end
+    exclusive.  Null and empty texts have no spans.  Repeated rows are kept; other columns are ignored.
+    """
+    text = F.coalesce("text", F.lit(""))
+    tokens = F.when(F.regexp_like(text, F.lit("[0-9@]")), located(text, TOKEN))
+    context = lambda x: F.lower(F.regexp_replace(F.regexp_extract(x["before"], CONTEXT, 1), r"\s+", " "))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("row"), F.concat(*[base_spans(text, kind) for kind in PATTERNS]).alias("base"), tokens.alias("tokens"))
+    mention = lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"), context(x).alias("context"))
+    rows = stored(rows.withColumn("tokens", F.filter(F.transform("tokens", mention), lambda x: x["context"] != "")), "personal_rows")
+
+    seed = F.exists("base", lambda x: (x["start"] < F.col("token.end")) & (x["end"] > F.col("token.start")))
+    mentions = rows.withColumn("token", F.explode("tokens")).select("row", "token.*", seed.alias("seed"))
+    trusted = stored(trusted_contexts(mentions), "trusted_contexts")
+    span = F.struct(F.lit(FOUND).alias("kind"), "start", "end")
+    found = mentions.where("not seed").join(sized(trusted), "context").groupBy("row").agg(F.array_sort(F.collect_set(span)).alias("found"))
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+    return rows.select("doc_id", "row", "base").join(found, "row", "left").select("doc_id", "base", F.coalesce("found", none).alias("found"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the counts of known kinds of personal data and all spans."""
+    spans = personal_spans(spark.read.parquet(f"{root}/documents.parquet"))
+    joined = lambda column: F.array_join(F.transform(column, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return spans.select(
+        "doc_id", *map(count, PATTERNS), F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"), joined(F.concat("base", "found")).alias("spans")
+    )
