@@ -42,7 +42,7 @@ AGREEING = 14
 PARTNERS = 1_000
 
 #: Words of 64 bits in the sketch that rules out dissimilar candidates.
-SKETCH = 4
+SKETCH = 16
 
 
 @lru_cache(None)
