@@ -221,3 +221,35 @@ def test_history_append_is_idempotent_with_null_columns(spark, tmp_path):
     append_history(spark, path, batch, AS_OF)
     got = {str(r.run_date): r.n for r in spark.read.parquet(path).groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == {"2026-06-30": 1, "2026-07-01": 2}
+
+
+def test_vendor_feed_needs_a_list(spark):
+    # made-up answers of a vendor's incident feed
+    bodies = ["[]", ' [{"severity": "high"}]', '{"error": "quota"}', "", "<html>"]
+    rows = [("v", "incident_feed", T0 + dt.timedelta(hours=i), 200, body) for i, body in enumerate(bodies)]
+    got = telemetry.provider_status(spark.createDataFrame(rows, "provider string, format string, fetched_at timestamp, http_status int, body string"))
+    assert [r.overall_status for r in got.orderBy("polled_at").collect()][2:] == ["unknown"] * 3
+
+
+def test_request_note_of_objects_and_text(spark):
+    payloads = ['{"message": " m "}', '{"message": "", "msg": "g"}', '{"code": 5}', " plain ", None, "[1]"]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, payload string")
+    notes = df.select("i", logs.request_note(F.col("payload")).alias("n")).orderBy("i").collect()
+    assert [r.n for r in notes] == ["m", "g", "", "plain", "", "[1]"]
+
+
+def test_cardinality_is_exact_for_few_values_and_close_for_many(spark):
+    from tidewatch.operators.profile import approx_cardinality
+
+    df = spark.range(50_000).select(F.col("id").alias("many"), (F.col("id") % 99).cast("string").alias("few"),
+                                    F.when(F.col("id") % 2 == 0, "").otherwise("x").alias("blank"), F.lit(None).cast("int").alias("none"))
+    got = {r.column_name: r.approx_distinct for r in approx_cardinality(df).collect()}
+    assert (got["few"], got["blank"], got["none"]) == (99, 2, 0)
+    assert abs(got["many"] - 50_000) < 2_500
+
+
+def test_day_window_reaches_the_scan(spark, sf001):
+    from tidewatch.plans import telemetry as jobs
+
+    plan = jobs.endpoint_breakdown(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(ts" in plan and "LessThanOrEqual(ts" in plan

@@ -59,8 +59,8 @@ ANNOTATION_SCHEMA = T.StructType([
         T.StructField("note", T.StringType()),
     ]))),
     T.StructField("relationships", T.ArrayType(T.StructType([
-        T.StructField("to_table", T.StringType()),
-        T.StructField("on_column", T.StringType()),
+        T.StructField("to", T.StringType()),
+        T.StructField("on", T.StringType()),
         T.StructField("purpose", T.StringType()),
     ]))),
     T.StructField("monitor_frequency_weeks", T.DoubleType()),

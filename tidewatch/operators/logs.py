@@ -55,12 +55,12 @@ def in_window(df: DataFrame, as_of, hours: int = 24) -> DataFrame:
 
 
 def request_note(payload: Column) -> Column:
-    """A request's own note: ``message`` or ``msg`` of a JSON payload, else its text, trimmed."""
+    """A request's own note, trimmed: ``message`` or ``msg`` of a JSON object, or the text of any other payload."""
     def field(path):
         v = F.get_json_object(payload, path)
         return F.when(v != "", v)
 
-    return strip_ws(F.coalesce(field("$.message"), field("$.msg"), payload, F.lit("")))
+    return strip_ws(F.coalesce(field("$.message"), field("$.msg"), F.when(F.json_object_keys(payload).isNull(), payload), F.lit("")))
 
 
 def timeout_flag(df: DataFrame, limit_s: float = DEFAULT_TIMEOUT_S) -> Column:
@@ -80,14 +80,14 @@ def flatten_logs(logs: DataFrame) -> DataFrame:
 
 
 def flag_timeouts(logs: DataFrame, limit_s: float = DEFAULT_TIMEOUT_S) -> DataFrame:
-    e = enrich(distinct_entries(logs)).filter(F.col("status") >= 500)
+    e = enrich(distinct_entries(logs.filter(F.col("http_request.status") >= 500)))
     return e.select("log_id", "status", "latency_s", timeout_flag(e, limit_s).alias("timeout"))
 
 
 def error_headlines(logs: DataFrame) -> DataFrame:
     from tidewatch.functions.common import short_description
 
-    e = enrich(distinct_entries(logs)).filter(F.col("is_error") & ~F.col("is_request"))
+    e = enrich(distinct_entries(logs.filter(is_error_severity(F.col("severity")) & F.col("http_request").isNull())))
     h = headline(F.col("line"))
     return e.select("log_id", h.alias("headline")).select("log_id", "headline", short_description(F.col("headline")).alias("short"))
 
@@ -103,7 +103,7 @@ def normalize_endpoints(logs: DataFrame) -> DataFrame:
 def service_log_signals(logs: DataFrame, min_requests: int = 3, bad_rate: float = 0.5) -> DataFrame:
     """Per service and hour: ERROR-or-worse entries that are not 5xx requests, and
     endpoints failing at least half of at least ``min_requests`` requests."""
-    e = enrich(distinct_entries(logs).filter(F.col("kind") == "run_service")).withColumn("hour", hour_floor("ts"))
+    e = enrich(distinct_entries(logs.filter(F.col("kind") == "run_service"))).withColumn("hour", hour_floor("ts"))
     server_error = F.col("is_request") & (F.col("status") >= 500)
     counts = e.groupBy("service_name", "hour").agg(
         F.count_if(F.col("is_error") & ~F.coalesce(server_error, F.lit(False))).alias("error_log_count"))

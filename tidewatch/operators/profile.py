@@ -112,38 +112,17 @@ def low_cardinality_samples(df: DataFrame, columns: dict[str, Column], max_value
     return kept.join(samples, "column_name").select("column_name", F.col("n_values").cast("int"), "sample_values")
 
 
-def approx_cardinality(df: DataFrame, exact_below: int = 1000, rsd: float = 0.015) -> DataFrame:
-    """Approximate distinct non-NULL count of every column, HyperLogLog++ at ``rsd``
-    relative error.
-
-    Columns are unpivoted to ``(column_name, value)`` in the map stage and estimated
-    by one grouped aggregate, so each column keeps a single sketch however wide the
-    table is.  Columns estimated under ``exact_below`` are then recounted exactly;
-    that pass shuffles only their few distinct values.  Only the per-column
-    estimates (one row per column) reach the driver, to pick those columns.
+def approx_cardinality(df: DataFrame) -> DataFrame:
+    """Approximate distinct non-NULL count of every column.
+
+    Columns are unpivoted to ``(column_name, value)`` in the map stage and estimated by one grouped theta
+    sketch of 16,384 hashes, so each column keeps a single sketch however wide the table is.  Counts below
+    that size are exact, larger ones are within about two percent.
     """
-    cols = df.columns
-    values = {c: F.col(c) for c in cols}
-    approx = unpivot_values(df, values).groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n"))
-    estimates = {r["column_name"]: r["n"] for r in approx.collect()}
-    small = [c for c in cols if estimates.get(c, 0) < exact_below]
-    rows = df.sparkSession.createDataFrame([(c, float(estimates.get(c, 0))) for c in cols],
-                                           "column_name string, approx_distinct double")
-    if not small:
-        return rows
-    exact = (
-        unpivot_values(df, {c: F.col(c) for c in small})
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).cast("double").alias("exact"))
-    )
-    return (
-        rows.join(exact, "column_name", "left")
-        .select(
-            "column_name",
-            F.when(F.col("column_name").isin(*small), F.coalesce("exact", F.lit(0.0))).otherwise(F.col("approx_distinct")).alias("approx_distinct"),
-        )
-    )
+    sketch = F.expr("theta_sketch_estimate(theta_sketch_agg(xxhash64(value), 14))")
+    found = unpivot_values(df, {c: F.col(c) for c in df.columns}).groupBy("column_name").agg(sketch.cast("double").alias("n"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(found, "column_name", "left").select("column_name", F.coalesce("n", F.lit(0.0)).alias("approx_distinct"))
 
 
 def infer_cadence(df: DataFrame, event_ts: Column, columns: dict[str, Column], as_of, lookback_days: int = 180,

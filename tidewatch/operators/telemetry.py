@@ -322,7 +322,7 @@ def provider_status(payloads: DataFrame) -> DataFrame:
         open_incidents, lambda i: F.transform(F.coalesce(i["affected_products"], F.array()), lambda x: x["title"]))),
         lambda t: t.isNotNull())))
     is_ind = F.col("format") == "status_indicator"
-    parsed_ok = ok_http & F.when(is_ind, is_obj & ind["status"]["indicator"].isNotNull()).otherwise(feed.isNotNull())
+    parsed_ok = ok_http & F.when(is_ind, is_obj & ind["status"]["indicator"].isNotNull()).otherwise(feed.isNotNull() & F.ltrim("body").startswith("["))
     empty = F.array().cast("array<string>")
     return p.select(
         "provider",

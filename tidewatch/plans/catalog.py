@@ -309,7 +309,7 @@ def _rule_rows(ctx: Ctx) -> DataFrame:
                          F.col("use_instead").alias("b_table"), F.lit(2.0).alias("tolerance_pct"), F.lit("a≈b").alias("direction"))
     maker = cat.latest_annotation(_parsed(ctx), "maker").select(*TABLE_KEY, F.explode("ann.relationships").alias("r"))
     ref = maker.select(F.lit("referential_integrity").alias("rule_kind"), full.alias("a_table"),
-                       F.coalesce(F.col("r.on_column"), F.lit("")).alias("a_dimension"), F.col("r.to_table").alias("b_table"),
+                       F.coalesce(F.col("r.on"), F.lit("")).alias("a_dimension"), F.col("r.to").alias("b_table"),
                        F.lit(0.0).alias("tolerance_pct"), F.lit("a≤b").alias("direction"))
     rules = seg.unionByName(div).unionByName(ref).distinct()
     return rules.select(

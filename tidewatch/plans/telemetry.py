@@ -114,7 +114,8 @@ def log_signal_rows(ctx: Ctx) -> DataFrame:
 
 
 def _day_entries(ctx: Ctx) -> DataFrame:
-    return lg.in_window(_entries(ctx), ctx.as_of, 24)
+    """Entries of the last day; the window is applied first, so that the scan reads and deduplicates only these."""
+    return ctx.memo("log_entries_day", lambda: lg.enrich(lg.distinct_entries(lg.in_window(ctx.table("log_entries"), ctx.as_of, 24))))
 
 
 def flatten_logs(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
