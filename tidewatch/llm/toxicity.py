@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ KNOWN_WORDS = 500_000
 class Training:
     """Bounds and settings of the fit."""
 
-    positives: int = 4_000
-    unlabelled: int = 12_000
+    positives: int = 2_000
+    unlabelled: int = 6_000
     features: int = 4_096
     steps: int = 300
     rate: float = 0.05
@@ -49,7 +50,7 @@ def distinct_words(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
 
-@lru_cache(KNOWN_WORDS)
+@lru_cache(100_000)
 def word_features(word: str) -> list[str]:
     return [word, *[f"{word[:n]}*" for n in BEGINNINGS if len(word) > n]]
 
@@ -155,7 +156,8 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training(), p
         ids = chosen.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id").limit(most)
         words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
         rows = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("doc_id", F.concat_ws(" ", words).alias("words"))
-        return [row.words.split() for row in rows.orderBy("doc_id", "words").collect()]
+        # texts share most of their words, so each word is kept once
+        return [[intern(word) for word in row.words.split()] for row in rows.orderBy("doc_id", "words").collect()]
 
     return fit(sample(toxic, settings.positives), sample(docs.join(toxic, "doc_id", "left_anti"), settings.unlabelled), prior, settings)
 
