@@ -52,6 +52,8 @@ def texts():
         chain = edited(draw, chain, 4)
         out.append(" ".join(chain))
     out += [" ".join(draw.choices(vocabulary, k=draw.randint(3, 60)) + line) for _ in range(60)]
+    group = draw.choices(vocabulary, k=150)  # a large group, many pairs of which are just below the limit
+    out += [" ".join(edited(draw, group, draw.randint(0, 6))) for _ in range(120)]
     draw.shuffle(out)
     return out
 

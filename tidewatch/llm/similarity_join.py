@@ -1,13 +1,13 @@
 """Groups of documents whose word shingles have a Jaccard similarity of at least 0.75.
 
-Each shingle set is drawn as a bit sketch in which every shingle flips one bit.  The Hamming distance of
+Each shingle set is drawn as a wide bit sketch in which every shingle flips one bit.  The Hamming distance of
 two sketches is at most the number of shingles that only one of the sets has.  Sets are joined per
 band of sizes: the sketch of a band has so many blocks that two similar sets agree on some of them, and agreeing blocks
 make candidates, which are verified on the whole sets.  Sets too small to fill blocks are joined on single shingles.
 
-Of sets that share a block, each is first compared with the one that comes first.  Only where that leaves a block with
-sets of several components are the others compared, so a large group of near copies costs a few comparisons for
-each member and not one for each pair.
+Of sets that share a block, each is first compared with one of them, in an order that differs by block.
+Only where that leaves a block with sets of several components are the others compared, so a large group of near
+copies costs a few comparisons for each member and not one for each pair.
 """
 
 from __future__ import annotations
@@ -82,7 +82,9 @@ def join_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         keys.append(mixed(shingles[: size - ceil(size * percent / 100) + 1]))
     if size >= SMALL:
         own = band_of(size, percent)
-        high, bits = shingles >> np.uint64(32), np.uint64(1) << (shingles & np.uint64(63))
+        # the flipped bits of a block are named by the XOR of their hashes: were a block only 64 bits wide, those
+        # with few shingles would be equal in unrelated sets, the more often the more sets there are
+        high, bits = shingles >> np.uint64(32), mixed(shingles)
         for band in (own - 1, own):
             block = (high * np.uint64(band_blocks(band, percent))) >> np.uint64(32)
             starts = np.flatnonzero(np.diff(block, prepend=np.uint64(2**63)))
@@ -203,22 +205,25 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         return known.where(may_be_similar(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
     rows = described.select("set_id", F.explode("keys").alias("key"))
-    # running over sorted rows, the first id needs no memory for a block that many sets share
-    sharing = Window.partitionBy("key").orderBy("set_id").rowsBetween(Window.unboundedPreceding, 0)
+    # Running over sorted rows, the first id needs no memory for a block that many sets share.  Each block has an
+    # order of its own, so that the members of a large group meet many others of it, not the same one everywhere.
+    sharing = Window.partitionBy("key").orderBy(F.xxhash64("key", "set_id"), "set_id").rowsBetween(Window.unboundedPreceding, 0)
     shared = stored(rows.withColumn("first", F.first("set_id").over(sharing)).where("set_id != first"), "similarity_blocks")
 
     # most sets are linked by one comparison with the least of all sets that they share a block with
     nearest = shared.groupBy("set_id").agg(F.min("first").alias("x")).select("x", F.col("set_id").alias("y"))
     links = verified(candidates(nearest), docs, sets, percent)
 
-    # the others are compared with the first set of each of their blocks, if that isn't connected yet
+    # the others are compared with a first set of their blocks from each component that may be similar
     found = components(links)
-    placed = with_parts(with_parts(shared.distinct(), "first", found), "set_id", found)
+    placed = with_parts(with_parts(shared.select("first", "set_id").distinct(), "first", found), "set_id", found)
     apart = placed.where("first_part != set_id_part").select(F.col("first").alias("x"), F.col("set_id").alias("y"))
-    links = links.unionByName(verified(candidates(apart), docs, sets, percent))
+    possible = with_parts(candidates(apart), "a", found).groupBy("b", "a_part").agg(F.min("a").alias("a"))
+    links = links.unionByName(verified(possible.select("a", "b"), docs, sets, percent))
 
     # and where a block still has sets of several components, all pairs across them are
-    placed = with_parts(shared.select("key", "set_id").distinct(), "set_id", components(links)).withColumnRenamed("set_id_part", "part")
+    members = shared.select("key", "set_id").union(shared.select("key", "first")).distinct()
+    placed = with_parts(members, "set_id", components(links)).withColumnRenamed("set_id_part", "part")
     split = placed.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("key")
     several = stored(placed.join(split, "key", "left_semi").join(sets.drop("doc_id"), "set_id"), "similarity_mixed")
     across = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & may_be_similar(percent)
