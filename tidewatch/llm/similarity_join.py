@@ -218,17 +218,20 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     found = components(links)
     placed = with_parts(with_parts(shared.select("first", "set_id").distinct(), "first", found), "set_id", found)
     apart = placed.where("first_part != set_id_part").select(F.col("first").alias("x"), F.col("set_id").alias("y"))
-    possible = with_parts(candidates(apart), "a", found).groupBy("b", "a_part").agg(F.min("a").alias("a"))
-    links = links.unionByName(verified(possible.select("a", "b"), docs, sets, percent))
+    possible = stored(candidates(apart), "similarity_possible")
+    tried = with_parts(possible, "a", found).groupBy("b", "a_part").agg(F.min("a").alias("a")).select("a", "b")
+    links = links.unionByName(verified(tried, docs, sets, percent))
+    found = components(links)
+    untried = with_parts(with_parts(possible.join(tried, ["a", "b"], "left_anti"), "a", found), "b", found)
+    untried = untried.where("a_part != b_part").select("a", "b")
 
-    # and where a block still has sets of several components, all pairs across them are
-    members = shared.select("key", "set_id").union(shared.select("key", "first")).distinct()
-    placed = with_parts(members, "set_id", components(links)).withColumnRenamed("set_id_part", "part")
+    # and where the rest of a block still has sets of several components, all pairs across them are
+    placed = with_parts(shared.select("key", "set_id").distinct(), "set_id", found).withColumnRenamed("set_id_part", "part")
     split = placed.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("key")
     several = stored(placed.join(split, "key", "left_semi").join(sets.drop("doc_id"), "set_id"), "similarity_mixed")
     across = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & may_be_similar(percent)
     others = several.alias("a").join(several.alias("b"), across).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-    links = links.unionByName(verified(others.distinct(), docs, sets, percent))
+    links = links.unionByName(verified(others.unionByName(untried).distinct(), docs, sets, percent))
 
     found = components(links)
     placed = described.select("doc_id", "n_shingles", "set_id").join(found, F.col("set_id") == F.col("node"), "left")
