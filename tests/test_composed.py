@@ -106,8 +106,11 @@ def _brute_next_due(cron_fields, tz, after):
 
 def test_next_cron_time_matches_minute_by_minute_search(spark):
     cases = [("*/20 3 * * *", "UTC"), ("0 6 * * 1-5", "Asia/Kolkata"), ("30 2 1,15 * 0", "America/New_York"),
-             ("0 0 1 * *", "UTC"), ("15 */6 * 2 *", "Europe/Berlin")]
-    afters = [dt.datetime(2026, 1, 29, 0, 35), dt.datetime(2026, 3, 8, 6, 59, 30), dt.datetime(2026, 10, 25, 0, 0)]
+             ("0 0 1 * *", "UTC"), ("15 */6 * 2 *", "Europe/Berlin"),
+             ("30 1 * * *", "America/New_York"), ("*/20 * * * *", "America/New_York")]
+    afters = [dt.datetime(2026, 1, 29, 0, 35), dt.datetime(2026, 3, 8, 6, 59, 30), dt.datetime(2026, 10, 25, 0, 0),
+              # before, within and between both passes of the hour that New York repeats
+              dt.datetime(2026, 11, 1, 4, 50), dt.datetime(2026, 11, 1, 5, 45), dt.datetime(2026, 11, 1, 6, 10), dt.datetime(2026, 11, 1, 6, 45)]
     rows = [(s, z, a) for s, z in cases for a in afters]
     df = spark.createDataFrame(rows, "schedule string, time_zone string, after timestamp")
     df = df.withColumn("c", telemetry.parse_cron(F.col("schedule")))

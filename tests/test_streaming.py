@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.compare import norm, sort_key
@@ -91,3 +92,29 @@ def test_log_ingest_once_per_log_id(spark, sf001, tmp_path):
 def test_candidates_are_derived_from_logs(spark, sf001):
     ctx = Ctx(spark, sf001)
     assert alerts.suppression_candidates(ctx).columns == ["alert_type", "service_name", "at"]
+
+
+class KeptState:
+    """The state of one key, kept between calls as a stream does."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_incidents_ignore_replayed_runs():
+    state, events = KeptState(), []
+    at = lambda hour: pd.Timestamp(2026, 1, 1, hour)
+    # fails at 1, recovers at 2, the run of 1 is replayed, fails at 5 with its worst result in a later batch
+    for hour, rank in [(1, 2), (2, 0), (1, 2), (5, 1), (5, 2), (5, 1)]:
+        frames = sj._incident_state(("d", "t", "v", "coverage"), iter([pd.DataFrame({"run_ts": [at(hour)], "rank": [rank]})]), state)
+        events += [tuple(row)[4:] for frame in frames for row in frame.astype(object).where(frame.notna(), None).itertuples(index=False)]
+    assert events == [(at(1), None, "critical"), (at(1), at(2), "critical"), (at(5), None, "warn"), (at(5), None, "critical")]
+
+
+def test_suppression_orders_times_across_frames():
+    at = lambda hour: pd.Timestamp(2026, 1, 1, hour)
+    frames = iter([pd.DataFrame({"at": [at(6), at(3)]}), pd.DataFrame({"at": [at(1), at(5)]})])
+    fired = [frame.fired_at[0] for frame in sj._suppress_state(4)(("a", "s"), frames, KeptState())]
+    assert fired == [at(1), at(5)]

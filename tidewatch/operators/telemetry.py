@@ -233,7 +233,7 @@ def next_cron_time(df: DataFrame, after_col: str, cron_col: str, tz_col: str, ho
     c = F.col(cron_col)
     base = df.withColumn("__id", F.monotonically_increasing_id()).withColumn("__local", local)
     days = base.select(
-        "__id", "__local", F.col(cron_col).alias("__c"), tz.alias("__tz"),
+        "__id", "__local", F.col(after_col).alias("__after"), F.col(cron_col).alias("__c"), tz.alias("__tz"),
         F.explode(F.sequence(F.lit(0), F.lit(horizon_days))).alias("__k"),
     ).withColumn("__day", F.date_add(F.to_date("__local"), F.col("__k")))
     c = F.col("__c")
@@ -269,9 +269,19 @@ def next_cron_time(df: DataFrame, after_col: str, cron_col: str, tz_col: str, ho
     h2 = F.try_element_at(F.filter(hours, lambda x: x > h), F.lit(1))
     local2, due2 = to_utc(h2, F.try_element_at(minutes, F.lit(1)))
     exists2 = F.from_utc_timestamp(due2, F.col("__tz")).cast("timestamp_ntz") == local2
-    due = F.when(exists, due1).when(h2.isNotNull() & exists2, due2)
+    # Where clocks are set back, an hour occurs twice: a time of it that has passed comes again, and so do
+    # the minutes before the current one.
+    hour = F.expr("INTERVAL 1 HOUR")
+
+    def again(local_due, due):
+        return F.when(F.from_utc_timestamp(due + hour, F.col("__tz")).cast("timestamp_ntz") == local_due, due + hour)
+
+    due1 = F.when(due1 > F.col("__after"), due1).otherwise(again(local1, due1))
+    repeats = F.from_utc_timestamp(F.col("__after") + hour, F.col("__tz")) == F.col("__local")
+    repeated = F.when(same_day & repeats & F.array_contains(hours, sh), again(*to_utc(sh, F.try_element_at(minutes, F.lit(1)))))
+    due = F.least(F.when(exists, due1).when(h2.isNotNull() & exists2, due2), repeated)
     firsts = (
-        days.filter(day_ok & h.isNotNull() & m.isNotNull())
+        days.filter(day_ok & (same_day | (h.isNotNull() & m.isNotNull())))
         .select("__id", due.alias("due"))
         .groupBy("__id").agg(F.min("due").alias("next_due"))
     )
