@@ -41,6 +41,9 @@ AGREEING = 14
 #: Texts that a task compares with one other at most.
 PARTNERS = 1_000
 
+#: Blocks of a set that are remembered with its next one, so that two sets meet in one block and not in all they share.
+REMEMBERED = 16
+
 #: Words of 64 bits in the sketch that rules out dissimilar candidates.
 SKETCH = 16
 
@@ -228,8 +231,12 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # and where the rest of a block still has sets of several components, all pairs across them are
     placed = with_parts(shared.select("key", "set_id").distinct(), "set_id", found).withColumnRenamed("set_id_part", "part")
     split = placed.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("key")
-    several = stored(placed.join(split, "key", "left_semi").join(sets.drop("doc_id"), "set_id"), "similarity_mixed")
+    # A pair that met in a block just before this one is not made again; in the first block that it shares it always is.
+    before = Window.partitionBy("set_id").orderBy("key").rowsBetween(-REMEMBERED, -1)
+    several = placed.join(split, "key", "left_semi").withColumn("met", F.collect_list("key").over(before))
+    several = stored(several.join(sets.drop("doc_id"), "set_id"), "similarity_mixed")
     across = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & may_be_similar(percent)
+    across &= ~F.arrays_overlap("a.met", "b.met")
     others = several.alias("a").join(several.alias("b"), across).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     links = links.unionByName(verified(others.unionByName(untried).distinct(), docs, sets, percent))
 
