@@ -157,3 +157,53 @@ def live_total(df: DataFrame, spec: CdcSpec, measure: Column | None) -> DataFram
     if measure is None:
         return dedup_count(df, spec).filter("spec = 'full'").select(F.col("row_count").cast("double").alias("total"))
     return dedup_sum(df, spec, measure).filter("spec = 'full'").select("total")
+
+
+def reconciliation_gaps(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Order headers against the sum of their lines, per day and platform of the header.
+
+    ``orders`` has ``order_id``, ``amount``, ``order_ts`` and ``platform``, ``lines`` has ``order_id``, ``line_no`` and ``amount``,
+    both with their change-data columns; only current live keys count.  An order found on one side only has 0 on the other,
+    and lines without a header have neither day nor platform."""
+    cents = lambda amount: F.coalesce(amount, F.lit(0)).cast("decimal(38,2)")
+    headers = current_rows(orders, ORDERS_SPEC, ["amount", "order_ts", "platform"]).select(
+        "order_id", cents(F.col("amount")).alias("header"), F.to_date("order_ts").alias("day"), "platform", F.lit(None).cast("decimal(38,6)").alias("line"))
+    sold = current_rows(lines, SALES_SPEC, ["amount"]).select(
+        "order_id", F.lit(None).cast("decimal(38,2)").alias("header"), F.lit(None).cast("date").alias("day"),
+        F.lit(None).cast("string").alias("platform"), exact_money(F.col("amount")).alias("line"))
+    per_order = headers.unionByName(sold).groupBy("order_id").agg(
+        cents(F.max("header")).alias("header"), cents(F.sum("line")).alias("line"), F.max("day").alias("day"), F.max("platform").alias("platform"))
+    return per_order.groupBy("day", "platform").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("header").cast("double").alias("header_total"),
+        F.sum("line").cast("double").alias("line_total"),
+        (F.sum("line") - F.sum("header")).cast("double").alias("gap"),
+        F.count_if(F.col("header") != F.col("line")).alias("mismatched_orders"),
+    )
+
+
+def restated_totals(lines: DataFrame, spec: CdcSpec, as_of: Column, settle_days: int = 2) -> DataFrame:
+    """Each day's total as known ``settle_days`` after its start, and as known at ``as_of``.
+
+    ``lines`` has a ``day`` and an ``amount`` beside its change-data columns.  Versions are first reduced to the best one of each
+    key and midnight from which it was known, so a key that changes very often has one row per calendar day."""
+    keys = list(spec.keys)
+    start = F.date_trunc("day", spec.synced_col)
+    known = F.when(start == F.col(spec.synced_col), start).otherwise(start + F.expr("INTERVAL 1 DAY"))
+    version = F.struct(F.col(spec.version_col).alias("v"), deleted_flag(lines, spec.delete_col).alias("d"), "day", exact_money(F.col("amount")).alias("amount"))
+    daily = lines.filter(F.col(spec.synced_col) <= as_of).groupBy(*keys, known.alias("at")).agg(F.max(version).alias("row"))
+
+    # each day that a key ever had asks for the key's state at the time when that day was first totalled
+    settled = lambda day: F.date_add(day, settle_days).cast("timestamp")
+    asked = daily.filter("row.d = 0 AND row.day IS NOT NULL").select(*keys, settled("row.day").alias("at"), F.col("row.day").alias("asked")).distinct()
+    until = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    states = daily.unionByName(asked, allowMissingColumns=True).withColumn("row", F.max("row").over(until))
+    amount = F.coalesce("row.amount", F.lit(0).cast("decimal(38,6)"))
+    none = F.lit(None).cast("decimal(38,6)")
+    first = states.filter("asked = row.day AND row.d = 0").select(F.col("asked").alias("day"), amount.alias("first"), none.alias("current"))
+    now = daily.groupBy(*keys).agg(F.max("row").alias("row")).filter("row.d = 0 AND row.day IS NOT NULL")
+    now = now.select(F.col("row.day").alias("day"), none.alias("first"), amount.alias("current"))
+    total = lambda name: F.round(F.coalesce(F.sum(name), F.lit(0)), 2)
+    totals = first.unionByName(now).filter(settled("day") <= as_of).groupBy("day").agg(total("first").alias("first"), total("current").alias("current"))
+    return totals.select("day", F.col("first").cast("double").alias("first_total"), F.col("current").cast("double").alias("current_total"),
+                         (F.col("current") - F.col("first")).cast("double").alias("change"))

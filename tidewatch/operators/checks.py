@@ -349,3 +349,14 @@ __all__ = [
     "table_freshness",
     "volume_verdict",
 ]
+
+
+def freshness_trend(history: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Share of each table's freshness runs that found it fresh, stale or dead; repeated rows of a run count once, as their worst."""
+    a = as_of_ts(as_of)
+    statuses = F.array(*map(F.lit, ("fresh", "stale", "dead")))
+    recent = history.filter((F.col("checked_at") > a - F.make_interval(days=F.lit(days))) & (F.col("checked_at") <= a))
+    runs = recent.groupBy("database_name", "table_name", "checked_at").agg(F.max(F.array_position(statuses, F.col("freshness_status"))).alias("worst"))
+    share = lambda place, name: F.avg((F.col("worst") == place).cast("int")).alias(name)
+    return runs.filter("worst > 0").groupBy("database_name", "table_name").agg(
+        F.count(F.lit(1)).alias("runs"), share(1, "fresh_share"), share(2, "stale_share"), share(3, "dead_share"))

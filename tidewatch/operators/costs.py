@@ -33,6 +33,18 @@ def billing_rollup(billing: DataFrame) -> DataFrame:
     )
 
 
+def cost_by_project(billing: DataFrame) -> DataFrame:
+    """Daily USD cost per billing project and service, before and after credits.
+
+    Identical rows count once; rows without a usable conversion rate are skipped.  Refunds and zero costs count."""
+    b = billing.dropDuplicates().filter(F.col("currency_conversion_rate") != 0)
+    credits = F.aggregate("credits", F.lit(0.0), lambda total, credit: total + F.coalesce(credit["amount"], F.lit(0.0)))
+    usd = lambda amount: F.sum(F.coalesce(amount, F.lit(0.0)) / F.col("currency_conversion_rate"))
+    return b.groupBy(
+        utc_day("usage_start_time").alias("day"), F.col("project.id").alias("project_id"), F.col("service.description").alias("service")
+    ).agg(usd(F.col("cost")).alias("cost_usd"), usd(credits).alias("credits_usd")).withColumn("net_usd", F.col("cost_usd") + F.col("credits_usd"))
+
+
 def unify_vendor_costs(payloads: DataFrame) -> DataFrame:
     """Vendor cost payloads of several shapes as one daily cost table.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.common import (
     ERROR_WORDS,
+    WHITESPACE,
     as_of_ts,
     endpoint_template,
     has_error_word,
@@ -92,6 +93,20 @@ def error_headlines(logs: DataFrame) -> DataFrame:
     return e.select("log_id", h.alias("headline")).select("log_id", "headline", short_description(F.col("headline")).alias("short"))
 
 
+def error_patterns(logs: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Recurring application errors per service: headlines that differ only in case, spacing, numbers and ids are one pattern.
+
+    ``is_new`` marks patterns first seen in the last day."""
+    a = as_of_ts(as_of)
+    errors = in_window(logs, as_of, days * 24).filter(is_error_severity(F.col("severity")) & F.col("http_request").isNull())
+    text = F.regexp_replace(F.lower(headline(F.col("line"))), "[a-z]*[0-9][a-z0-9]*", "#")
+    pattern = strip_ws(F.regexp_replace(text, f"[{WHITESPACE}]+", " "))
+    yesterday = a - F.expr("INTERVAL 24 HOURS")
+    return enrich(distinct_entries(errors)).groupBy("service_name", pattern.alias("pattern")).agg(
+        F.count(F.lit(1)).alias("entries"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+        F.count_if(F.col("ts") > yesterday).alias("last_day"), (F.min("ts") > yesterday).alias("is_new"))
+
+
 def normalize_endpoints(logs: DataFrame) -> DataFrame:
     urls = logs.select(F.col("http_request.url").alias("url")).filter(F.col("url").isNotNull()).distinct()
     return urls.select("url", endpoint_template(F.col("url")).alias("endpoint"))

@@ -125,11 +125,8 @@ def approx_cardinality(df: DataFrame) -> DataFrame:
     return names.join(found, "column_name", "left").select("column_name", F.coalesce("n", F.lit(0.0)).alias("approx_distinct"))
 
 
-def infer_cadence(df: DataFrame, event_ts: Column, columns: dict[str, Column], as_of, lookback_days: int = 180,
-                  min_gaps: int = 3, lo_weeks: float = 0.14, hi_weeks: float = 8.0) -> DataFrame:
-    """How often each segment value reports: the median gap in days between its
-    distinct active days over the lookback, in weeks, clamped and rounded to 3 decimals.
-    Values with fewer than ``min_gaps`` gaps give no row."""
+def active_day_gaps(df: DataFrame, event_ts: Column, columns: dict[str, Column], as_of, lookback_days: int = 180) -> DataFrame:
+    """Each segment value's active days over the lookback (``__day``) with the days since the one before (``gap``)."""
     scoped = df.filter(within_lookback(event_ts, as_of, lookback_days)).withColumn("__day", utc_day(event_ts))
     days = (
         scoped.select(
@@ -141,9 +138,17 @@ def infer_cadence(df: DataFrame, event_ts: Column, columns: dict[str, Column], a
         .distinct()
     )
     w = Window.partitionBy("variable", "value").orderBy("__day")
-    gaps = days.withColumn("gap", F.datediff("__day", F.lag("__day").over(w))).filter(F.col("gap").isNotNull())
+    return days.withColumn("gap", F.datediff("__day", F.lag("__day").over(w))).filter(F.col("gap").isNotNull())
+
+
+def infer_cadence(df: DataFrame, event_ts: Column, columns: dict[str, Column], as_of, lookback_days: int = 180,
+                  min_gaps: int = 3, lo_weeks: float = 0.14, hi_weeks: float = 8.0) -> DataFrame:
+    """How often each segment value reports: the median gap in days between its
+    distinct active days over the lookback, in weeks, clamped and rounded to 3 decimals.
+    Values with fewer than ``min_gaps`` gaps give no row."""
     return (
-        gaps.groupBy("variable", "value")
+        active_day_gaps(df, event_ts, columns, as_of, lookback_days)
+        .groupBy("variable", "value")
         .agg(F.count(F.lit(1)).cast("int").alias("gaps"), F.median("gap").alias("median_gap"))
         .filter(F.col("gaps") >= min_gaps)
         .select(
@@ -155,6 +160,32 @@ def infer_cadence(df: DataFrame, event_ts: Column, columns: dict[str, Column], a
     )
 
 
+def cadence_drift(gaps: DataFrame, as_of, recent: int = 5, min_learned: int = 3, factor: float = 2.0, floor_days: int = 3) -> DataFrame:
+    """Segment values that report ``factor`` times slower or faster than they used to and are not late yet.
+
+    ``gaps`` comes from ``active_day_gaps``.  The median of the last ``recent`` gaps is compared with that of all
+    earlier ones, of which there must be ``min_learned``.  A value is late once its last active day is further back
+    than its learned gap and ``floor_days``."""
+    newest = Window.partitionBy("variable", "value").orderBy(F.desc("__day"))
+    is_recent = F.col("n") <= recent
+    found = gaps.withColumn("n", F.row_number().over(newest)).groupBy("variable", "value").agg(
+        F.median(F.when(~is_recent, F.col("gap"))).alias("learned_gap_days"),
+        F.median(F.when(is_recent, F.col("gap"))).alias("recent_gap_days"),
+        F.count_if(~is_recent).alias("learned"),
+        F.max("__day").alias("last_day"),
+    )
+    ratio = F.col("recent_gap_days") / F.col("learned_gap_days")
+    quiet = F.unix_micros(as_of_ts(as_of)) - F.unix_micros(F.col("last_day").cast("timestamp"))
+    on_time = quiet <= F.greatest("learned_gap_days", F.lit(float(floor_days))) * MICROS_PER_DAY
+    direction = F.when(F.col("ratio") >= factor, "slower").when(F.col("ratio") <= 1 / factor, "faster")
+    return (
+        found.filter((F.col("learned") >= min_learned) & on_time)
+        .select("variable", "value", "learned_gap_days", "recent_gap_days", ratio.alias("ratio"))
+        .withColumn("direction", direction)
+        .filter(F.col("direction").isNotNull())
+    )
+
+
 def sales_event_time(df: DataFrame) -> Column:
     return parse_event_time(F.col("sales_date"))
 
@@ -162,7 +193,9 @@ def sales_event_time(df: DataFrame) -> Column:
 __all__ = [
     "LOOKBACK_DAYS",
     "MICROS_PER_DAY",
+    "active_day_gaps",
     "approx_cardinality",
+    "cadence_drift",
     "date_profile",
     "infer_cadence",
     "low_cardinality_samples",

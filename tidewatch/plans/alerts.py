@@ -47,6 +47,11 @@ def billing_rollup(spark: SparkSession, root: str, as_of: str | None = None) ->
     return cs.billing_rollup(Ctx(spark, root, as_of).table("billing_export"))
 
 
+def cost_by_project(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Daily cloud cost per billing project and service, with credits applied."""
+    return cs.cost_by_project(Ctx(spark, root, as_of).table("billing_export"))
+
+
 def unify_vendor_costs(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Daily vendor costs from their raw payloads."""
     return cs.unify_vendor_costs(Ctx(spark, root, as_of).table("vendor_payloads"))

@@ -331,3 +331,31 @@ def volume_drop_history(spark: SparkSession, root: str, as_of: str | None = None
     )
     drop, status = checks.volume_verdict(F.col("previous"), F.col("current"))
     return pairs.select(*keys, "previous", "current", drop.alias("drop_pct"), status.alias("status"))
+
+
+def segment_cadence_drift(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Segment values whose recent gaps moved well away from their learned cadence, before they go stale."""
+    ctx = Ctx(spark, root, as_of)
+    segments = {c: F.col(c) for c in ("platform", "region", "brand", "category")}
+    gaps = profile.active_day_gaps(cdc.live_rows(ctx.table("sales_cdc")), SALES.event_ts(), segments, ctx.as_of)
+    return profile.cadence_drift(gaps, ctx.as_of)
+
+
+def freshness_history_trend(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Share of freshness runs in each status per table over the last 30 days."""
+    ctx = Ctx(spark, root, as_of)
+    return checks.freshness_trend(ctx.table("freshness_history"), ctx.as_of)
+
+
+def reconciliation_gaps(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Days and platforms on which sales lines and order headers disagree."""
+    ctx = Ctx(spark, root, as_of)
+    orders = ctx.table("order_cdc").withColumn("amount", F.nanvl(F.col("order_total"), F.lit(None).cast("double")))
+    return cdc.reconciliation_gaps(orders, ctx.table("sales_cdc").withColumn("amount", parse_measure(F.col("net_sales"))))
+
+
+def restated_sales(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """How far late and corrected rows moved each day's sales total since it was first known."""
+    ctx = Ctx(spark, root, as_of)
+    lines = ctx.table("sales_cdc").withColumns({"day": F.to_date(SALES.event_ts()), "amount": parse_measure(F.col("net_sales"))})
+    return cdc.restated_totals(lines, SALES.spec, as_of_ts(ctx.as_of))

@@ -128,6 +128,12 @@ def flag_timeouts(spark: SparkSession, root: str, as_of: str | None = None) -> D
     return lg.flag_timeouts(Ctx(spark, root, as_of).table("log_entries"))
 
 
+def error_patterns(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Recurring error patterns of each service over 30 days, with those that are new today."""
+    ctx = Ctx(spark, root, as_of)
+    return lg.error_patterns(ctx.table("log_entries"), ctx.as_of)
+
+
 def error_headlines(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Most telling line and short description of each application error."""
     return lg.error_headlines(Ctx(spark, root, as_of).table("log_entries"))
