@@ -32,5 +32,16 @@ def test_removed_bytes_match_brute_force(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == brute_force(texts)
 
 
+def test_short_texts_that_repeat_within_themselves(spark):
+    draw = random.Random(7)
+    texts = ["Eran. " * 23 + "He came later."]
+    for size in range(100, 170):
+        period = "".join(chr(draw.randint(97, 122)) for _ in range(draw.randint(1, 68)))
+        texts.append((period * size)[:size])
+        texts.append("".join(chr(draw.randint(97, 122)) for _ in range(90)) + (period[::-1] + "-") * (size // len(period)))
+    found = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == brute_force(texts)
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []

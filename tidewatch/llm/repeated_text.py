@@ -3,7 +3,7 @@
 Every window of ``WIDTH`` bytes that equals an earlier one is removed.  Windows are not sorted one by one: a window is named by
 the least hash of the short strings in it, so equal windows share a name, and neighbouring windows with the same name
 form a run.  A run that occurred before in full is a repeat as a whole.  Only where different runs share a name are their
-windows compared singly.
+windows compared singly, and those of a run that repeats within itself with each other.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tidewatch.session import ship_package
 #: Bytes of a repeat at least, and of the short strings that name it.
 WIDTH, GRAM = 100, 32
 
-#: Windows that one short string can name in a row; longer runs repeat within themselves.
+#: Short strings in a window.
 SPAN = WIDTH - GRAM + 1
 
 BYTES = np.random.default_rng(99).integers(1, 2**63, 256, dtype=np.uint64)
@@ -54,20 +54,35 @@ class Hashes:
         return self.of(slice(0, count), slice(width, None), slice(0, count))
 
 
+def extremes(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of every ``SPAN`` neighbours."""
+    count, size = len(values) - SPAN + 1, 1
+    while size * 2 <= SPAN:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[:count], values[SPAN - size : SPAN - size + count])
+
+
 def runs(data: bytes) -> tuple[np.ndarray, ...]:
-    """Name, hash, start and number of windows of each run; nothing for texts shorter than a window."""
+    """Name, hash, start and number of windows of each run, and whether one of its windows may occur in it again.
+
+    Texts shorter than a window have no runs.
+    """
     count = len(data) - WIDTH + 1
     if count < 1:
-        return tuple(np.empty(0, np.int64) for _ in range(4))
+        return (*(np.empty(0, np.int64) for _ in range(4)), np.empty(0, bool))
     hashes = Hashes(data)
-    least, size = hashes.all(GRAM), 1
-    while size * 2 <= SPAN:
-        least = np.minimum(least[:-size], least[size:])
-        size *= 2
-    names = np.minimum(least[:count], least[SPAN - size : SPAN - size + count])
+    short = hashes.all(GRAM)
+    names = extremes(short, np.minimum)
     starts = np.append(0, np.flatnonzero(np.diff(names)) + 1)
     counts = np.diff(np.append(starts, count))
-    return names[starts].view(np.int64), hashes.of(starts, starts + counts + WIDTH - 1, starts).view(np.int64), starts, counts
+
+    # equal windows of a run hold its name at two places; of the strings that name windows, two such places are neighbours
+    naming = np.flatnonzero(extremes(np.pad(names, SPAN - 1), np.maximum) == short)
+    pairs = np.flatnonzero(short[naming[1:]] == short[naming[:-1]])
+    ends = np.append(naming[pairs + 1], len(data))
+    again = ends[np.searchsorted(naming[pairs], starts)] < starts + counts + SPAN - 1
+    return names[starts].view(np.int64), hashes.of(starts, starts + counts + WIDTH - 1, starts).view(np.int64), starts, counts, again
 
 
 def mapped(rows: DataFrame, schema: T.StructType, text: int, read) -> DataFrame:
@@ -100,17 +115,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     own = docs.schema["doc_id"]
     long = lambda *names: T.StructType([own, *(T.StructField(name, T.LongType()) for name in names)])
 
-    run_names = ["doc_id", "name", "run", "start", "windows"]
-    found = mapped(docs, long(*run_names[1:]), 1, lambda part: exploded(part, [runs(x) for x in part.column(1).to_pylist()], run_names))
+    run_names = ["doc_id", "name", "run", "start", "windows", "again"]
+    found = mapped(docs, long(*run_names[1:5]).add("again", T.BooleanType()), 1, lambda part: exploded(part, [runs(x) for x in part.column(1).to_pylist()], run_names))
     named = Window.partitionBy("name")
     found = found.withColumns({
         "place": F.rank().over(Window.partitionBy("name", "run").orderBy("doc_id", "start")),
         "several": F.min("run").over(named) != F.max("run").over(named),
     })
-    found = stored(found.where(F.expr(f"place > 1 or several or windows > {SPAN}")), "repeated_runs")
+    found = stored(found.where(F.expr("place > 1 or several or again")), "repeated_runs")
 
     # different runs of one name: their first occurrences are compared window by window
-    open_runs = found.where("place = 1").groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
+    open_runs = found.where("place = 1 and several").groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
     window_names = ["doc_id", "window", "start"]
 
     def windows(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -123,8 +138,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     single = mapped(docs.join(open_runs, "doc_id"), long(*window_names[1:]), 1, windows)
     single = single.withColumn("place", F.rank().over(Window.partitionBy("window").orderBy("doc_id", "start")))
-    spans = found.where("place > 1").select("doc_id", "start", "windows").unionByName(single.where("place > 1").select("doc_id", "start", F.lit(1).cast("long").alias("windows")))
-    spans = stored(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("spans")), "repeated_spans")
+    # a run that has its name for itself can only repeat itself; its windows are compared where the text is cut
+    whole = found.where("place > 1 or not several").select("doc_id", "start", "windows", F.expr("place = 1").alias("within"))
+    spans = whole.unionByName(single.where("place > 1").select("doc_id", "start", F.lit(1).cast("long").alias("windows"), F.lit(False).alias("within")))
+    spans = stored(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows", "within")).alias("spans")), "repeated_spans")
 
     kept_names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
 
@@ -132,7 +149,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         out = []
         for data, listed in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
             edges = np.zeros(len(data) + 1, np.int64)
+            hashes = Hashes(data) if any(span["within"] for span in listed or ()) else None
             for span in listed or ():
+                if span["within"]:
+                    at = np.arange(span["start"], span["start"] + span["windows"])
+                    at = np.delete(at, np.unique(hashes.of(at, at + WIDTH, at), return_index=True)[1])
+                    edges[at] += 1
+                    edges[at + WIDTH] -= 1
+                    continue
                 edges[span["start"]] += 1
                 edges[min(len(data), span["start"] + span["windows"] + WIDTH - 1)] -= 1
             removed = np.cumsum(edges[:-1]) > 0
