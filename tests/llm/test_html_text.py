@@ -12,6 +12,8 @@ from tidewatch.llm.html_text import Page, main_texts
         ("<article><h1>T</h1><p><b>x.<br><p>y</p></article><footer>z</footer>", "T\nx.\ny"),
         ("<nav>menu</nav><main><p>in</p><aside>side</aside><div class='cookie-notice'>ok?</div></main>out", "in"),
         ("<article><p>a</p><section id=comments><article><p>nice</p></article></section></article>", "a"),
+        ("<body class='single has-sidebar'><div id=content class='with-sidebar'><p>a</p><div class='sidebar'>side</div></div></body>", "a"),
+        ("<main id=search><article class='post no-comments tag-social'><p>a</p><div class='social no-print'>share</div></article></main>", "a"),
         ("<script>var t='</p><article>';</script><style>p{}</style><p>a</p><!-- <p>no</p> --><p>&copy;&#233;&lt;b&gt;</p>", "a\n©é<b>"),
         ("<p title='a > b'>q</p><ul><li>one<li>two<ul><li>deep</ul><li>three</ul>", "q\none\ntwo\ndeep\nthree"),
         ("</div></p><div>open <i>end", "open end"),

@@ -38,6 +38,10 @@ ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header masthead "
     "menu nav navbar navigation newsletter notice notices popup promo related search share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Elements that hold the article, whatever their names say of it.
+HOLDERS = {"html", "body", "main", "article"}
+#: Names that say what else a page has or lacks, such as ``has-sidebar``.
+ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*")
 #: Elements that run on within a line of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end when another one of their kind, or of the given kinds, begins.
@@ -76,7 +80,8 @@ class Page:
                 continue
             names = " ".join(filter(None, (x for found in NAMES.findall(match[3]) for x in found))) if match[3] else ""
             above = self.open[-1] if self.open else (None, 0, False, 0, False)
-            aside = above[2] or tag in ASIDE or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+            own = set() if tag in HOLDERS else re.split(r"[^a-z]+", ABOUT_OTHERS.sub("", names.lower()))
+            aside = above[2] or tag in ASIDE or not ASIDE_NAMES.isdisjoint(own)
             self.open.append((tag, match.start(), aside, len(self.blocks), above[4] or tag in ("article", "main")))
             if tag in RAW:
                 close = re.compile(rf"</{re.escape(tag)}", re.I).search(html, at)
