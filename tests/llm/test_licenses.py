@@ -1,6 +1,6 @@
 import re
 
-from tidewatch.llm.licenses import TEMPLATES, license_matches
+from tidewatch.llm.licenses import TEMPLATES, license_matches, licensed_documents
 
 
 def bigrams(text):
@@ -32,3 +32,10 @@ def test_matches_equal_brute_force(spark):
     found = {(r.doc_id, r.license): round(r.similarity, 9) for r in license_matches(docs, templates).collect()}
     assert found == brute_force(texts)
     assert license_matches(docs.limit(0), templates).collect() == license_matches(docs, templates.limit(0)).collect() == []
+
+
+def test_common_licenses_are_known(spark, tmp_path):
+    gpl = next(text for name, text in TEMPLATES if name == "GPL-2.0" and len(text) > 10_000)
+    texts = {"ISC": "Released under the ISC License.", "BSD-3-Clause": "a\nReleased under the BSD 3-Clause License.", "GPL-2.0": gpl + " The end."}
+    spark.createDataFrame(list(texts.items()), "doc_id string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {(r.doc_id, r.license) for r in licensed_documents(spark, str(tmp_path)).collect()} == {(x, x) for x in texts}

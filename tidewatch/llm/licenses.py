@@ -7,12 +7,15 @@ bigrams as the template has, so passages of other sizes are left out before thei
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.store import sized, stored
 
-#: Common licence notices and short licences.
+#: Common licence notices and licences.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -46,6 +49,8 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 ]
+#: Full texts and further notices.
+TEMPLATES += [(x["license"], x["text"]) for x in json.loads(Path(__file__).with_name("license_texts.json").read_text("utf-8"))]
 
 SIMILARITY = 0.75
 
