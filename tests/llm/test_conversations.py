@@ -60,7 +60,7 @@ def test_trie_equals_plain_version(spark):
 
 def test_small_shards_add_up(spark):
     rows = made_up_turns(40)
-    assert found(spark, rows, shard_turns=7) == plain(rows)
+    assert found(spark, rows, shard_bytes=500) == plain(rows)
 
 
 def test_empty_table_and_turnless_conversations(spark):

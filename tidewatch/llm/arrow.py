@@ -1,4 +1,4 @@
-"""Arrow batches cut into parts of bounded size."""
+"""Arrow batches cut into parts of bounded size, and gathered to whole groups."""
 
 from __future__ import annotations
 
@@ -20,3 +20,21 @@ def slices(batch: pa.RecordBatch, column: int, size: int = PART_BYTES) -> Iterat
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield batch.slice(start, end - start)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Gather batches sorted by ``key``, whole numbers, to parts of about ``size`` bytes that split no key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if held and sum(x.nbytes for x in held) >= size:
+            other = np.flatnonzero(batch[key].to_numpy() != held[-1][key][-1].as_py())
+            more = int(other[0]) if len(other) else batch.num_rows
+            held.append(batch.slice(0, more))
+            batch = batch.slice(more)
+            if batch.num_rows:
+                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                held = []
+        if batch.num_rows:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]

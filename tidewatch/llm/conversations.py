@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.arrow import whole_groups
 from tidewatch.llm.shingles import mixed
 from tidewatch.llm.store import stored
 from tidewatch.session import ship_package
@@ -24,8 +25,8 @@ from tidewatch.session import ship_package
 #: Digest of the node without turns.
 ROOT = bytes(16)
 
-#: Turns gathered in a shard, and conversation ids in one text of ids.
-SHARD_TURNS, IDS = 1_000_000, 1024
+#: Bytes of turns gathered in a shard of whole conversations, and conversation ids in one text of ids.
+SHARD_BYTES, IDS = 64 << 20, 1024
 
 NODE = "node binary, parent binary, depth long"
 
@@ -127,23 +128,6 @@ def subtree_sums(shard: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([keys, *(pa.array(x[kept]) for x in sums.values())], names=["node", *sums])
 
 
-def in_shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Sum shards of whole conversations, of about ``size`` rows each."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if sum(x.num_rows for x in held) >= size:
-            ids = batch["conv_id"].to_numpy()
-            more = int(np.argmax(ids != held[-1]["conv_id"][-1].as_py())) if ids[-1] != held[-1]["conv_id"][-1].as_py() else batch.num_rows
-            held.append(batch.slice(0, more))
-            if more == batch.num_rows:
-                continue
-            yield subtree_sums(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
-            held, batch = [], batch.slice(more)
-        held.append(batch)
-    if any(x.num_rows for x in held):
-        yield subtree_sums(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
-
-
 def end_digests(ends: DataFrame) -> DataFrame:
     """SHA-256 of the ids of the conversations that end at each node, joined in order.
 
@@ -164,7 +148,7 @@ def end_digests(ends: DataFrame) -> DataFrame:
         lambda batches: in_batches(hashed(arrays(batches)), schema), "node binary, ends_sha256 string")
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = SHARD_TURNS) -> DataFrame:
+def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Every distinct prefix of the conversations, with what it and the prefixes below it hold.
 
     ``turns`` has ``conv_id``, a whole number, ``turn``, ``role`` and ``text``.  Turns are ordered by ``turn``, null first; turns with equal numbers,
@@ -194,7 +178,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_
     own = nodes.select(*path, F.expr("cast(n_ends = n_convs as long)").alias("leaf"), F.expr("(n_convs - 1) * size").alias("saved"), F.lit(True).alias("own"))
     passed = paths.select(*path, F.lit(0).cast("long").alias("leaf"), F.lit(0).cast("long").alias("saved"), F.lit(False).alias("own"))
     sums = own.unionByName(passed).repartition("conv_id").sortWithinPartitions("conv_id").mapInArrow(
-        lambda batches: in_shards(batches, shard_turns), "node binary, n_children long, n_leaves long, saved_tokens long")
+        lambda batches: map(subtree_sums, whole_groups(batches, "conv_id", shard_bytes)), "node binary, n_children long, n_leaves long, saved_tokens long")
     sums = sums.groupBy("node").agg(*(F.sum(x).alias(x) for x in ("n_children", "n_leaves", "saved_tokens")))
 
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))

@@ -47,8 +47,8 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data if data is not None else b"", np.uint8), offsets.astype(np.int64)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, in order, and the number of its text."""
+def word_hashes(texts: pa.Array, numbers: np.ndarray = BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, in order, and the number of its text; ``numbers`` gives a random one for each byte."""
     if not len(texts):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     data, offsets = buffers(texts)
@@ -68,7 +68,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         starts = np.flatnonzero(begins)
         if len(starts):
             inside = np.flatnonzero(begins[word])
-            letters = BYTES[piece[word]]
+            letters = numbers[piece[word]]
             lengths = np.diff(np.append(inside, len(letters)))
             position = np.arange(len(letters)) - np.repeat(inside, lengths)
             powers = np.cumprod(np.full(int(lengths.max()), STEP, np.uint64))
