@@ -1,8 +1,9 @@
 """Licence scans: passages of documents that say under which licence they are.
 
-Each line, paragraph and whole text is normalised to small words and compared with licence templates by the
-Dice coefficient over distinct word bigrams.  A coefficient of ``s`` needs between ``s / (2 - s)`` and ``(2 - s) / s`` times as many
-bigrams as the template has, so passages of other sizes are left out before their bigrams are made.
+Texts are normalised to small words and compared with licence templates by the Dice coefficient over distinct word bigrams.  A
+coefficient of ``s`` needs between ``s / (2 - s)`` and ``(2 - s) / s`` times as many bigrams as the template has, and the lower bound's share of the
+template's own ones.  So some of the template's rarest bigrams lie in every such passage.  Where enough of them stand in a text about as
+they do in the template, the passage there is compared in full, wherever lines end.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.store import sized, stored
@@ -61,41 +62,73 @@ def words(text: Column) -> Column:
 
 
 def bigrams(listed: Column) -> Column:
-    """Distinct pairs of adjacent words."""
+    """Hashes of the pairs of adjacent words."""
     last = F.greatest(F.size(listed) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(listed, 1, last), F.slice(listed, 2, last), lambda x, y: F.xxhash64(x, y)))
+    return F.zip_with(F.slice(listed, 1, last), F.slice(listed, 2, last), lambda x, y: F.xxhash64(x, y))
+
+
+def rare_bigrams(known: DataFrame, similarity: float) -> DataFrame:
+    """The rarest bigrams of each template, of which any similar passage has ``need`` at least, with their places in it."""
+    placed = known.select("template", "length", "size", F.posexplode("pairs").alias("place", "bigram"))
+    placed = placed.groupBy("template", "length", "size", "bigram").agg(F.min("place").alias("place"))
+    placed = placed.withColumn("holders", F.count("*").over(Window.partitionBy("bigram")))
+    placed = placed.withColumn("rank", F.row_number().over(Window.partitionBy("template").orderBy("holders", "bigram")))
+    need = F.ceil(F.col("size") / 10)
+    other = F.floor(F.col("size") * (1 - similarity / (2 - similarity)))
+    return placed.withColumn("need", need).where(F.col("rank") <= need + other).select("template", "length", "bigram", "place", "need")
+
+
+def likely_spans(texts: DataFrame, rare: DataFrame) -> DataFrame:
+    """Spans of words of each document that may be like a template.
+
+    A bigram found tells where its template would start.  Starts are counted in overlapping ranges as long as the template.  Each
+    range with enough bigrams gives the most frequent start, and the span of all starts.
+    """
+    hits = texts.select("doc_id", F.posexplode(bigrams(F.col("words"))).alias("at", "bigram")).join(F.broadcast(rare), "bigram")
+    hits = hits.withColumn("start", F.col("at") - F.col("place"))
+    part = F.floor(2 * F.col("start") / F.col("length"))
+    parts = hits.withColumn("part", F.explode(F.array(part, part + 1))).groupBy("doc_id", "template", "length", "need", "part").agg(
+        F.count_distinct("bigram").alias("found"), F.mode("start", True).alias("usual"), F.min("start").alias("least"), F.max("start").alias("greatest"))
+    spans = F.array(F.struct(F.col("usual").alias("start"), "length"), F.struct(F.col("least").alias("start"), (F.col("greatest") - F.col("least") + F.col("length")).alias("length")))
+    found = parts.where("found >= need").select("doc_id", "template", F.explode(spans).alias("span"))
+    return found.groupBy("doc_id").agg(F.collect_set(F.struct("template", "span.start", "span.length")).alias("spans"))
 
 
 def license_matches(docs: DataFrame, templates: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Licences named in ``docs`` (``doc_id``, ``text``) after ``templates`` (``license``, ``text``).
+    """Licences named in ``docs`` (``doc_id``, ``text``) after ``templates`` (``license``, ``text``), a table that fits one task.
 
-    Returns, per document and licence, ``doc_id``, ``license``, the best ``similarity`` and the ``passage`` that has it, the shorter and
-    then the first in order where several do.  Of templates that fit a passage equally the first licence by name is taken; each passage counts
-    for its most similar licence only.  Null and empty texts and passages of one word match nothing.  Repeated rows are
-    one document; other columns are ignored.
+    Returns, per document and licence, ``doc_id``, ``license``, the best ``similarity`` and the ``passage`` that has it, as normalised words; of equally
+    similar ones the first in the text.  Where passages for several licences share their middle, the one with the most bigrams in common counts, then the
+    more similar, then the first licence by name.  Null and empty texts and those of one word match nothing.  Repeated rows are
+    one document; rows without an id are left out; other columns are ignored.
     """
-    known = templates.select("license", F.col("text").alias("template"), bigrams(words(F.col("text"))).alias("own")).where(F.size("own") > 0)
-    known = stored(known.withColumn("size", F.size("own")).withColumn("bigram", F.explode("own")).drop("own"), "license_templates")
-    bounds = known.agg(F.min("size"), F.max("size")).first()
-    if bounds[0] is None:
-        bounds = (1, 0)
-    least, most = bounds[0] * similarity / (2 - similarity), bounds[1] * (2 - similarity) / similarity
-
-    lines, paragraphs = F.split("text", r"[\r\n]+"), F.split("text", r"\r?\n\s*\n")
-    passages = docs.where("text is not null").select("doc_id", F.explode(F.array_distinct(F.concat(lines, paragraphs, F.array("text")))).alias("passage"))
-    # bigrams and their hashes are made only for passages whose size fits a template
-    passages = passages.withColumn("words", words(F.col("passage"))).where(F.size("words") > least)
-    passages = passages.withColumn("bigrams", bigrams(F.col("words"))).where(F.size("bigrams").between(least, most)).drop("words")
-    rows = passages.withColumn("n", F.size("bigrams")).withColumn("bigram", F.explode("bigrams")).drop("bigrams")
-    shared = rows.join(sized(known), "bigram").where(F.col("n").between(F.col("size") * similarity / (2 - similarity), F.col("size") * (2 - similarity) / similarity))
-    # equal passages of a document are one, so a bigram is counted once for each
-    counts = shared.groupBy("doc_id", "passage", "n", "license", "template", "size").agg(F.count_distinct("bigram").alias("common"))
-    alike = counts.withColumn("similarity", 2 * F.col("common") / (F.col("n") + F.col("size"))).where(F.col("similarity") >= similarity)
-    best = alike.groupBy("doc_id", "passage").agg(F.min(F.struct(-F.col("similarity"), "license")).alias("best"))
-    best = best.select("doc_id", "passage", F.col("best.license").alias("license"), -F.col("best")["col1"])
-    best = best.toDF("doc_id", "passage", "license", "similarity")
-    first = F.min(F.struct((-F.col("similarity")).alias("order"), F.length("passage").alias("length"), "passage", "similarity")).alias("first")
-    return best.groupBy("doc_id", "license").agg(first).select("doc_id", "license", "first.similarity", "first.passage")
+    known = templates.select("license", words(F.col("text")).alias("words")).where(F.size("words") > 1).distinct()
+    known = known.select("license", F.xxhash64("license", "words").alias("template"), F.size("words").alias("length"), bigrams(F.col("words")).alias("pairs"))
+    known = stored(known.withColumn("own", F.array_distinct("pairs")).withColumn("size", F.size("own")), "license_templates")
+
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", words(F.col("text")).alias("words"))
+    spans = stored(likely_spans(texts, rare_bigrams(known, similarity)), "license_spans")
+
+    found = texts.join(sized(spans), "doc_id").select("doc_id", "words", F.explode("spans").alias("span"))
+    start, end = F.greatest(F.col("span.start"), F.lit(0)), F.least(F.col("span.start") + F.col("span.length"), F.size("words"))
+    found = found.select("doc_id", "span.template", start.alias("start"), end.alias("end"), F.slice("words", start + 1, F.greatest(end - start, F.lit(0))).alias("words"))
+    found = found.withColumn("pairs", F.array_distinct(bigrams(F.col("words")))).withColumn("n", F.size("pairs"))
+    found = found.join(F.broadcast(known.select("license", "template", "own", "size")), "template")
+    found = found.where(F.col("n").between(F.col("size") * similarity / (2 - similarity), F.col("size") * (2 - similarity) / similarity))
+    found = found.withColumn("common", F.size(F.array_intersect("pairs", "own")))
+    found = found.withColumn("similarity", 2 * F.col("common") / (F.col("n") + F.col("size"))).where(F.col("similarity") >= similarity)
+
+    # passages that share their middle are one statement
+    quarter = (F.col("end") - F.col("start")) / 4
+    found = found.select("doc_id", "license", "similarity", "common", "start", F.array_join("words", " ").alias("passage"),
+                         (F.col("start") + quarter).alias("low"), (F.col("end") - quarter).alias("high"))
+    ordered = Window.partitionBy("doc_id").orderBy("low", "high")
+    apart = F.coalesce(F.col("low") >= F.max("high").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    found = found.withColumn("apart", apart.cast("int")).withColumn("statement", F.sum("apart").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    rank = F.struct((-F.col("common")).alias("common"), (-F.col("similarity")).alias("order"), "license", "start", "passage", "similarity")
+    found = found.groupBy("doc_id", "statement").agg(F.min(rank).alias("best")).select("doc_id", "best.*")
+    first = F.min(F.struct("order", "start", "passage", "similarity")).alias("first")
+    return found.groupBy("doc_id", "license").agg(first).select("doc_id", "license", "first.similarity", "first.passage")
 
 
 def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
