@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidewatch.llm.arrow import slices
+from tidewatch.llm.arrow import slices, tidied
 from tidewatch.llm.shingles import mixed, shingle_hashes, word_hashes
 from tidewatch.session import ship_package
 
@@ -118,7 +118,7 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.75) -> D
                     item = pa.array([names[x[1]] for x in found], block.schema.field("item_id").type)
                     yield pa.RecordBatch.from_arrays([own, item, pa.array([x[2] for x in found], pa.float64())], names=schema.names)
 
-        return docs.mapInArrow(find, schema)
+        return docs.mapInArrow(tidied(find), schema)
 
     found = spark.createDataFrame([], schema)
     for block in item_blocks(items.select("item_id", "text").where("text is not null")):

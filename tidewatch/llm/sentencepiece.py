@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatch.llm.arrow import slices
+from tidewatch.llm.arrow import slices, tidied
 from tidewatch.session import ship_package
 
 #: The model file in a folder of tokenizers.
@@ -105,7 +105,7 @@ def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text") -> Da
                 yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "piece_ids", "decoded"])
 
     schema = T.StructType([*docs.schema.fields, T.StructField("piece_ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
-    return docs.mapInArrow(encode, schema)
+    return docs.mapInArrow(tidied(encode), schema)
 
 
 def document_ids(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatch.llm.arrow import slices
+from tidewatch.llm.arrow import slices, tidied
 from tidewatch.llm.components import components
 from tidewatch.llm.shingles import mixed, shingle_sets
 from tidewatch.llm.store import sized, stored
@@ -132,7 +132,7 @@ def describe(docs: DataFrame, percent: int) -> DataFrame:
                 columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
                 yield pa.RecordBatch.from_arrays([*columns, listed(sketches), listed(keys)], names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(read, schema)
+    return docs.select("doc_id", "text").mapInArrow(tidied(read), schema)
 
 
 def listed(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -178,7 +178,7 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) -
                             links.append((a, b))
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return stored(rows.mapInArrow(compare, "a long, b long"), "similarity_links")
+    return stored(rows.mapInArrow(tidied(compare), "a long, b long"), "similarity_links")
 
 
 def with_parts(rows: DataFrame, column: str, found: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from sys import intern
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatch.llm.arrow import slices
+from tidewatch.llm.arrow import slices, tidied
 from tidewatch.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -50,7 +50,6 @@ def distinct_words(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
 
-@lru_cache(100_000)
 def word_features(word: str) -> list[str]:
     return [word, *[f"{word[:n]}*" for n in BEGINNINGS if len(word) > n]]
 
@@ -73,7 +72,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def select_features(positive: list[list[str]], unlabelled: list[list[str]], most: int) -> list[str]:
+def select_features(positive: list[list[str]], unlabelled: list[list[str]], most: int, features_of: Callable[[str], list[str]] = word_features) -> list[str]:
     """Features that mark positive texts more often than chance explains.
 
     If a feature had nothing to do with toxicity, each text that has it would be a positive one with
@@ -82,7 +81,7 @@ def select_features(positive: list[list[str]], unlabelled: list[list[str]], most
     inside, outside = Counter(), Counter()
     for counts, texts in ((inside, positive), (outside, unlabelled)):
         for words in texts:
-            counts.update({f for word in words for f in word_features(word) if counts is inside or f in inside})
+            counts.update({f for word in words for f in features_of(word) if counts is inside or f in inside})
     chance = len(positive) / (len(positive) + len(unlabelled))
 
     def evidence(feature: str) -> float:
@@ -105,11 +104,12 @@ def fit(positive: list[list[str]], unlabelled: list[list[str]], prior: float, se
     """
     if not positive or not unlabelled:
         return ToxicityModel({}, float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))))
-    features = select_features(positive, unlabelled, settings.features)
+    features_of = lru_cache(100_000)(word_features)  # the texts share most of their words
+    features = select_features(positive, unlabelled, settings.features, features_of)
     number = {feature: i for i, feature in enumerate(features)}
 
     def matrix(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, int]:
-        pairs = [(i, number[f]) for i, words in enumerate(texts) for word in words for f in word_features(word) if f in number]
+        pairs = [(i, number[f]) for i, words in enumerate(texts) for word in words for f in features_of(word) if f in number]
         rows, columns = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
         return rows, columns, len(texts)
 
@@ -179,7 +179,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -
                 scores = pa.array([float(own.score(text)) for text in part.column(at).to_pylist()], pa.float64())
                 yield pa.RecordBatch.from_arrays([*part.columns, scores], names=[*part.schema.names, "score"])
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
+    return docs.mapInArrow(tidied(score), T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
