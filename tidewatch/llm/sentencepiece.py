@@ -30,7 +30,7 @@ MARKER = "▁"
 WORD_END = re.compile(r"(?<=[^ ]) ")
 
 #: Distinct words that a task keeps; the table starts anew when it is full.
-TABLE_WORDS = 500_000
+TABLE_WORDS = 100_000
 
 
 class WordTable:

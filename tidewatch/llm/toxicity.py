@@ -30,7 +30,7 @@ WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (3, 4, 5)
 
 #: Words whose weights a task remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
 
 
 @dataclass(frozen=True)
