@@ -9,6 +9,8 @@ size is bounded by the number of runs of that scope.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +53,9 @@ def age_rows(df: DataFrame, ts_col: str, tolerance: Column, as_of, floor_days: f
     )
 
 
-def table_freshness(stats: DataFrame, as_of, tolerance_weeks: float = DEFAULT_CADENCE_WEEKS,
-                    floor_days: float = FLOOR_DAYS, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Judge ``(table_name, sync_last, data_last)`` rows.
+def table_freshness(stats: DataFrame, as_of, tolerance_weeks: float | Column = DEFAULT_CADENCE_WEEKS,
+                    floor_days: float = FLOOR_DAYS, lookback_days: int = LOOKBACK_DAYS, keep: Sequence[str] = ("table_name",)) -> DataFrame:
+    """Judge ``(table_name, sync_last, data_last)`` rows; ``keep`` names the columns that stay beside the verdicts.
 
     Sync and data ages each go through :func:`classify_age`; data that is NULL or
     older than ``lookback_days`` is ``inactive`` and not judged.  ``status`` is the
@@ -61,11 +63,11 @@ def table_freshness(stats: DataFrame, as_of, tolerance_weeks: float = DEFAULT_CA
     """
     sync_age = age_micros(as_of, F.col("sync_last"))
     data_age = age_micros(as_of, F.col("data_last"))
-    sync = classify_age(sync_age, F.lit(tolerance_weeks), floor_days)
-    data = classify_age(data_age, F.lit(tolerance_weeks), floor_days)
+    sync = classify_age(sync_age, tolerance_weeks, floor_days)
+    data = classify_age(data_age, tolerance_weeks, floor_days)
     inactive = F.col("data_last").isNull() | (data_age > lookback_days * MICROS_PER_DAY)
     return stats.select(
-        "table_name",
+        *keep,
         _round1(sync_age / float(MICROS_PER_HOUR)).alias("sync_age_hours"),
         sync["freshness"].alias("sync_status"),
         F.when(~inactive, _round1(data_age / float(MICROS_PER_HOUR))).alias("data_age_hours"),

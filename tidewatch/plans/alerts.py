@@ -182,11 +182,13 @@ def job_duration_drift(spark: SparkSession, root: str, as_of: str | None = None)
     return job_duration_drift_rows(Ctx(spark, root, as_of))
 
 
+def idle_sink_rows(ctx: Ctx) -> DataFrame:
+    return an.idle_sinks(quality.adaptive_rows(ctx).withColumn("auto_discovered", F.lit(True)), ctx.as_of)
+
+
 def idle_sinks(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """One summary alert naming CDC tables that stopped receiving writes."""
-    ctx = Ctx(spark, root, as_of)
-    fresh = quality.adaptive_freshness(spark, root, ctx.as_of).withColumn("auto_discovered", F.lit(True))
-    return an.idle_sinks(fresh, ctx.as_of)
+    return idle_sink_rows(Ctx(spark, root, as_of))
 
 
 def api_degradation_rows(ctx: Ctx) -> DataFrame:
@@ -314,6 +316,22 @@ def _alert(df: DataFrame, alert_type_col, subject: str, fired_at, provider=None)
     )
 
 
+def anomaly_alerts(ctx: Ctx) -> DataFrame:
+    """Alerts of the eight detectors at ``as_of``, in one shape; the summary of idle tables has no subject."""
+    a = as_of_ts(ctx.as_of)
+    frames = [
+        _alert(an.error_rate_spike(telemetry.service_metric_rows(ctx), ctx.as_of), None, "service_name", a),
+        _alert(job_duration_drift_rows(ctx), None, "job_name", a),
+        _alert(idle_sink_rows(ctx).withColumn("subject", F.lit("")), None, "subject", a),
+        _alert(api_degradation_rows(ctx), None, "provider", a, provider="provider"),
+        _alert(host_pressure_rows(ctx), None, "host", a),
+        _alert(job_problem_rows(ctx), None, "job_name", a),
+        _alert(silent_failure_rows(ctx), None, "service_name", a),
+        _alert(endpoint_failure_rows(ctx), None, "service_name", a),
+    ]
+    return reduce(lambda x, y: x.unionByName(y), frames)
+
+
 def detector_alerts(ctx: Ctx) -> DataFrame:
     return ctx.memo("detector_alerts", lambda: _detector_alerts(ctx))
 
@@ -366,18 +384,3 @@ def alert_feed(spark: SparkSession, root: str, as_of: str | None = None, limit:
     ctx = Ctx(spark, root, as_of)
     ranked = inc.rank_alerts(all_alerts(ctx), limit=limit)
     return ranked.select("rank", "alert_type", "severity", "subject", "fired_at")
-
-
-def delivery_acks(alerts: DataFrame, minute: int = 45) -> DataFrame:
-    """Acknowledgements stamped by the hourly delivery run (at ``minute`` past each hour)."""
-    slot = F.date_trunc("hour", "fired_at") + F.make_interval(mins=F.lit(minute))
-    at = F.when(slot >= F.col("fired_at"), slot).otherwise(slot + F.expr("INTERVAL 1 HOUR"))
-    return alerts.select("alert_id", at.alias("acked_at"), F.lit("alerter").alias("actor"))
-
-
-def acknowledge_alerts(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """Incident alerts with the time and actor of their first acknowledgement."""
-    ctx = Ctx(spark, root, as_of)
-    alerts = inc.incident_alerts(incident_rows(ctx)).drop("table_name", "observed")
-    acks = delivery_acks(alerts).filter(F.col("acked_at") <= as_of_ts(ctx.as_of))
-    return inc.acknowledge_alerts(alerts, acks)

@@ -162,9 +162,8 @@ def table_freshness(spark: SparkSession, root: str, as_of: str | None = None) ->
     return checks.table_freshness(stats, ctx.as_of)
 
 
-def adaptive_freshness(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+def adaptive_rows(ctx: Ctx) -> DataFrame:
     """The older sync-based freshness verdict of each CDC table."""
-    ctx = Ctx(spark, root, as_of)
     stats = _union([checks.adaptive_stats(ctx.monitored(mt), mt.table_name, ctx.as_of) for mt in MONITORED])
     return checks.adaptive_freshness(stats, ctx.as_of)
 

@@ -150,7 +150,7 @@ def freshness_board(spark: SparkSession, root: str, as_of: str | None = None) ->
     ctx = Ctx(spark, root, as_of)
     q = quality.table_freshness(spark, root, ctx.as_of).select(
         "table_name", rp.as_verdict(F.col("status")).alias("quality_status"), rp.as_verdict(F.col("data_status")).alias("data_v"))
-    ad = quality.adaptive_freshness(spark, root, ctx.as_of).select("table_name", rp.as_verdict(F.col("freshness_status")).alias("adaptive_status"))
+    ad = quality.adaptive_rows(ctx).select("table_name", rp.as_verdict(F.col("freshness_status")).alias("adaptive_status"))
     seg = quality.segment_freshness(spark, root, ctx.as_of).groupBy(F.lit("sales_cdc").alias("table_name")).agg(
         F.max(status_rank("status")).alias("seg_rank"), F.sort_array(F.collect_list("variable")).alias("segments"))
     parts = [q, ad, seg]
