@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from tidewatch.llm.html_text import Page, main_texts
@@ -18,6 +20,11 @@ from tidewatch.llm.html_text import Page, main_texts
         ("<p title='a > b'>q</p><ul><li>one<li>two<ul><li>deep</ul><li>three</ul>", "q\none\ntwo\ndeep\nthree"),
         ("</div></p><div>open <i>end", "open end"),
         ("a < b and <3", "a < b and <3"),
+        ("<div id=story>Long story</div><article class=teaser>Other</article>", "Long story\nOther"),
+        ("<p title=it's>one</p><p data-id=ad>two</p>", "one\ntwo"),
+        ("<header><h1>Site</h1></header><article><header><h1>Title <i>two</i></h1><p>by me</p><nav><h2>menu</h2></nav></header><p>text</p></article>", "Title two\ntext"),
+        ("<article><div class='entry-header'><h2>Title</h2>date</div><p>text</p></article>", "Title\ntext"),
+        ("<p>cut off</p><a href='x", "cut off"),
         ("<p>" * 3000 + "x" * 100_000, "x" * 100_000),
     ],
 )
@@ -25,6 +32,20 @@ def test_pages(html, text):
     assert Page(html).main_text() == text
 
 
+@pytest.mark.parametrize("start", ["<", "<p ", "<p a=", "<p a='", "<!", "<a <a "])
+def test_unfinished_markup_takes_linear_time(start):
+    begin = time.process_time()
+    assert Page("text" + start + "x" * 1_000_000).main_text() == "text"
+    Page(start * 200_000)
+    assert time.process_time() - begin < 2
+
+
+def test_clashing_columns_stay(spark):
+    row = (1, "http://a/", "<p>x</p>", "mine", 2, 3)
+    found = main_texts(spark.createDataFrame([row], "page_id long, url string, html string, host string, templates int, _host int")).collect()
+    assert [tuple(r) for r in found] == [(*row, "x")]
+
+
 def test_templates_of_a_host_are_removed(spark):
     box = "<div><p>Read our other stories</p></div>"
     rows = [(i, f"https://News.example/{i}", f"<article><p>story {i}</p>{box}</article>", "old") for i in range(12)]

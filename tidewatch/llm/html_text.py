@@ -24,8 +24,9 @@ from tidewatch.session import ship_package
 #: An element is a template if it is around so many different articles of its host and this share of them.
 LEAST_PAGES, LEAST_SHARE = 10, 0.5
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Markup runs to the end of the page if it never ends.  Quotes only count where a value begins, and no part is read twice.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|\Z)""", re.S)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -40,6 +41,11 @@ ASIDE_NAMES = set(
 )
 #: Elements that hold the article, whatever their names say of it.
 HOLDERS = {"html", "body", "main", "article"}
+#: How surely an element is the page's main text: a ``main`` always is, articles are if they hold half of the page's text.
+IN_ARTICLE, IN_MAIN = 1, 2
+#: What marks the head of an article, of which only headlines are its text.
+HEAD_NAMES = {"header", "masthead"}
+HEADLINES = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Names that say what else a page has or lacks, such as ``has-sidebar``.
 ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*")
 #: Elements that run on within a line of text.
@@ -53,8 +59,8 @@ class Page:
 
     def __init__(self, html: str, templates: frozenset[int] = frozenset()):
         self.elements: set[int] = set()
-        self.html, self.open = html, []  # (tag, start, whether it is set aside, length of ``blocks``, in an article)
-        self.blocks: list[tuple[str, bool]] = []
+        self.html, self.open = html, []  # (tag, start, whether it is set aside, length of ``blocks``, place)
+        self.blocks: list[tuple[str, int]] = []
         self.line: list[str] = []
         self.templates = templates
         self.read()
@@ -79,10 +85,15 @@ class Page:
                 self.text(" " if tag == "br" else "")
                 continue
             names = " ".join(filter(None, (x for found in NAMES.findall(match[3]) for x in found))) if match[3] else ""
-            above = self.open[-1] if self.open else (None, 0, False, 0, False)
-            own = set() if tag in HOLDERS else re.split(r"[^a-z]+", ABOUT_OTHERS.sub("", names.lower()))
-            aside = above[2] or tag in ASIDE or not ASIDE_NAMES.isdisjoint(own)
-            self.open.append((tag, match.start(), aside, len(self.blocks), above[4] or tag in ("article", "main")))
+            above = self.open[-1] if self.open else (None, 0, False, 0, 0)
+            own = set() if tag in HOLDERS else set(re.split(r"[^a-z]+", ABOUT_OTHERS.sub("", names.lower())))
+            place = max(above[4], {"article": IN_ARTICLE, "main": IN_MAIN}.get(tag, 0))
+            marks = ({tag} & ASIDE) | (own & ASIDE_NAMES)
+            if marks and above[2] is not True:
+                aside = "head" if place and marks <= HEAD_NAMES else True
+            else:
+                aside = False if above[2] == "head" and tag in HEADLINES else above[2]
+            self.open.append((tag, match.start(), aside, len(self.blocks), place))
             if tag in RAW:
                 close = re.compile(rf"</{re.escape(tag)}", re.I).search(html, at)
                 at = close.start() if close else len(html)
@@ -100,7 +111,7 @@ class Page:
         if self.line:
             block = " ".join(unescape("".join(self.line)).split())
             if block:
-                self.blocks.append((block, bool(self.open) and self.open[-1][4]))
+                self.blocks.append((block, self.open[-1][4] if self.open else 0))
             self.line = []
 
     def end(self, tag: str, stop: int, after: int, within: set[str] = frozenset()) -> None:
@@ -123,15 +134,26 @@ class Page:
                     del self.blocks[blocks:]
 
     def main_text(self) -> str:
-        """The blocks of articles, or all blocks of a page that marks none, in page order."""
-        article = [block for block, inside in self.blocks if inside]
-        return "\n".join(article or [block for block, _ in self.blocks])
+        """The blocks of the ``main`` element, else those of articles that hold at least half of the text, else all, in page order."""
+        length = lambda blocks: sum(map(len, blocks))
+        every = [block for block, _ in self.blocks]
+        main = [block for block, place in self.blocks if place == IN_MAIN]
+        articles = [block for block, place in self.blocks if place == IN_ARTICLE]
+        return "\n".join(main or (articles if 2 * length(articles) >= length(every) else every))
 
 
 def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^.*?://([^/?#]*)", 1)), F.lit(""))
 
 
+def unused(name: str, table: DataFrame) -> str:
+    """``name``, with underscores before it until no column of ``table`` has it."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of every page, to ``pages`` (``url``, ``html``).
 
@@ -160,9 +182,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
     templates = counts.where("element != 0").join(hosts, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages"))
     templates = stored(templates.groupBy("host").agg(F.collect_list("element").alias("templates")), "page_templates")
 
-    rows = pages.withColumn("_host", host_of(F.col("url"))).join(sized(templates.withColumnRenamed("host", "_host")), "_host", "left").select(*pages.columns, "templates")
+    host, own = (unused(name, pages) for name in ("host", "templates"))
+    known = sized(templates.select(F.col("host").alias(host), F.col("templates").alias(own)))
+    rows = pages.withColumn(host, host_of(F.col("url"))).join(known, host, "left").select(*pages.columns, own)
     names = [*pages.columns, "text"]
-    html, known = rows.columns.index("html"), rows.columns.index("templates")
+    html, known = rows.columns.index("html"), len(pages.columns)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
