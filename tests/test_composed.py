@@ -104,6 +104,14 @@ def _brute_next_due(cron_fields, tz, after):
     return None
 
 
+def test_next_cron_time_finds_rare_days(spark):
+    rows = [("0 0 29 2 *", dt.datetime(2096, 3, 1), dt.datetime(2104, 2, 29)), ("5 4 31 12 *", dt.datetime(2026, 12, 31, 4, 5), dt.datetime(2027, 12, 31, 4, 5)),
+            ("0 0 31 2 *", dt.datetime(2026, 1, 1), None)]
+    df = spark.createDataFrame(rows, "schedule string, after timestamp, want timestamp").withColumn("zone", F.lit(None).cast("string"))
+    found = telemetry.next_cron_time(df.withColumn("c", telemetry.parse_cron(F.col("schedule"))), "after", "c", "zone")
+    assert all(r.next_due == r.want for r in found.collect())
+
+
 def test_next_cron_time_matches_minute_by_minute_search(spark):
     cases = [("*/20 3 * * *", "UTC"), ("0 6 * * 1-5", "Asia/Kolkata"), ("30 2 1,15 * 0", "America/New_York"),
              ("0 0 1 * *", "UTC"), ("15 */6 * 2 *", "Europe/Berlin"),

@@ -37,3 +37,10 @@ def test_recent_profile_pushes_tombstone_filter(spark, data_dir):
     df = quality.segment_profile(spark, os.path.join(data_dir, "sf0.001"))
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(_peerdb_is_deleted), EqualTo(_peerdb_is_deleted,0)]" in p
+
+
+@pytest.mark.parametrize("job, column", [(telemetry.log_search, "ts"), (telemetry.api_error_counts, "ts"), (telemetry.job_executions, "create_time")],
+                         ids=lambda value: getattr(value, "__name__", value))
+def test_time_window_reaches_the_scan(spark, data_dir, job, column):
+    p = plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert f"GreaterThan({column}," in p or f"GreaterThanOrEqual({column}," in p

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from tidewatch.operators import catalog as cat
 from tidewatch.operators import catalog_edits, hosts, registry
 from tidewatch.operators.targets import check_targets
 from tidewatch.plans import catalog, runs
@@ -203,3 +204,22 @@ def test_appended_history_keeps_earlier_runs(spark, sf001, tmp_path):
     expected[T0.date()] = expected.get(T0.date(), 0) + verdicts
     assert after == expected and verdicts > 0
     assert counts(runs.append_check_history(spark, sf001, AS_OF, str(tmp_path))) == expected
+
+
+def test_answers_clear_scopes_and_reelect_the_concept_left(spark):
+    import json
+
+    # Made-up annotations for the test: an adjudicator moves d.a from concept c to k and says that it has no scope.
+    body = {"description": {"what_it_is": "x", "purpose": "y"}, "summary": "s", "grain": "g", "concept": "k", "source_type": "finance", "scope": None,
+            "variables": [], "monitor_frequency_weeks": 1, "expected_cadence_weeks": 1.0, "requires_dedup": False, "dedup_method": "none",
+            "dedup_key": [], "authority_confidence": 0.9, "is_static": False}
+    payload = json.dumps({"answer": body, "confidence": 0.9, "note": "n"})
+    parsed = cat.parse_annotations(spark.createDataFrame([("d", "a", "adjudicator", "p", T0, payload)],
+        "database_name string, table_name string, annotator string, provider string, annotated_at timestamp, payload string"))
+    entry = lambda table, concept, scope, review, sure: ("d", table, concept, scope, "finance", sure, False, "none", [], None, None, None, review, False)
+    entries = spark.createDataFrame([entry("a", "c", "eu", "needs_review", 0.95), entry("b", "c", "eu", "auto", 0.9), entry("e", "k", None, "auto", 0.5),
+                                     entry("z", "other", None, "auto", 0.5)],
+        "database_name string, table_name string, concept string, scope string, source_type string, authority_confidence double, requires_dedup boolean, "
+        "dedup_method string, dedup_key array<string>, version_col string, delete_col string, conflict_type string, review_status string, is_static boolean")
+    got = {r.table_name: (r.concept, r.review_status, r.authoritative, r.use_instead) for r in runs.resolved_catalog(entries, parsed).collect()}
+    assert got == {"a": ("k", "confirmed", True, None), "b": ("c", "auto", True, None), "e": ("k", "auto", False, "d.a")}

@@ -74,7 +74,7 @@ def host_means(points: DataFrame, start: Column, end: Column) -> DataFrame:
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
-    """Executions once (redelivered rows are copies)."""
+    """Executions once.  Redelivered rows are copies, so callers filter first and only what is left is shuffled."""
     return runs.dropDuplicates(["execution"])
 
 
@@ -85,10 +85,10 @@ def run_duration_ms(runs: DataFrame) -> Column:
 def job_duration_baseline(runs: DataFrame, as_of, days: int = 14) -> DataFrame:
     """95th percentile (linear interpolation) of finished run durations per job over ``days``."""
     a = as_of_ts(as_of)
-    r = distinct_runs(runs).filter(
+    r = distinct_runs(runs.filter(
         (F.col("create_time") >= a - F.make_interval(days=F.lit(days))) & (F.col("create_time") < a)
         & F.col("completion_time").isNotNull()
-    )
+    ))
     return r.groupBy("job_name").agg(
         F.count(F.lit(1)).cast("int").alias("runs"),
         F.percentile(run_duration_ms(r).cast("double"), 0.95).alias("p95_ms"),
@@ -98,7 +98,7 @@ def job_duration_baseline(runs: DataFrame, as_of, days: int = 14) -> DataFrame:
 def job_status(runs: DataFrame, baseline: DataFrame, as_of, min_stuck_ms: int = 900_000, factor: float = 3.0) -> DataFrame:
     """Current state of each job from its newest execution created at or before ``as_of``."""
     a = as_of_ts(as_of)
-    r = distinct_runs(runs).filter(F.col("create_time") <= a)
+    r = distinct_runs(runs.filter(F.col("create_time") <= a))
     w = Window.partitionBy("job_name").orderBy(F.desc("create_time"), F.desc("execution"))
     newest = r.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1")
     j = newest.join(baseline.select("job_name", "p95_ms"), "job_name", "left")
@@ -124,7 +124,7 @@ def job_status(runs: DataFrame, baseline: DataFrame, as_of, min_stuck_ms: int =
 def job_executions(runs: DataFrame, as_of, days: int = 2, limit: int = 200) -> DataFrame:
     """Each job's runs of the last ``days``, newest first, at most ``limit``."""
     a = as_of_ts(as_of)
-    r = distinct_runs(runs).filter((F.col("create_time") > a - F.make_interval(days=F.lit(days))) & (F.col("create_time") <= a))
+    r = distinct_runs(runs.filter((F.col("create_time") > a - F.make_interval(days=F.lit(days))) & (F.col("create_time") <= a)))
     w = Window.partitionBy("job_name").orderBy(F.desc("create_time"), F.desc("execution"))
     ranked = r.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
     running = F.col("completion_time").isNull()
@@ -134,7 +134,7 @@ def job_executions(runs: DataFrame, as_of, days: int = 2, limit: int = 200) -> D
 
 
 def duration_p95_between(runs: DataFrame, start: Column, end: Column, name: str) -> DataFrame:
-    r = distinct_runs(runs).filter(F.col("completion_time").isNotNull() & (F.col("completion_time") >= start) & (F.col("completion_time") < end))
+    r = distinct_runs(runs.filter((F.col("completion_time") >= start) & (F.col("completion_time") < end)))
     return r.groupBy("job_name").agg(F.percentile(run_duration_ms(r).cast("double"), 0.95).alias(name))
 
 
@@ -220,36 +220,41 @@ def parse_cron(schedule: Column) -> Column:
     )
 
 
-def next_cron_time(df: DataFrame, after_col: str, cron_col: str, tz_col: str, horizon_days: int = 1466) -> DataFrame:
+def matching_days(cron: Column, start: Column) -> Column:
+    """The next days, from ``start`` on, on which the parsed ``cron`` runs.
+
+    Thirteen months that it allows always hold the next one, since even 29 February returns within eight years.  Thirteen days
+    are more than enough to pass over those whose only time is skipped by clocks."""
+    def runs_on(day):
+        dom_ok, dow_ok = F.array_contains(cron["dom"], F.dayofmonth(day)), F.array_contains(cron["dow"], F.dayofweek(day) - 1)
+        return (F.when(cron["dom_any"] & cron["dow_any"], True).when(cron["dom_any"], dow_ok).when(cron["dow_any"], dom_ok)
+                .otherwise(dom_ok | dow_ok))
+
+    first = F.trunc(start, "month")
+    months = F.sequence(first, F.add_months(first, 13 * 12), F.expr("INTERVAL 1 MONTH"))
+    allowed = F.slice(F.filter(months, lambda month: F.array_contains(cron["month"], F.month(month))), 1, 13)
+    days = F.flatten(F.transform(allowed, lambda month: F.sequence(F.greatest(month, start), F.last_day(month))))
+    return F.slice(F.filter(days, runs_on), 1, 13)
+
+
+def next_cron_time(df: DataFrame, after_col: str, cron_col: str, tz_col: str) -> DataFrame:
     """Adds ``next_due``: the first time strictly after ``after_col`` whose wall-clock
     time in ``tz_col`` (UTC when NULL) matches the parsed cron ``cron_col``.
 
-    Each row expands to the calendar days of a bounded look-ahead; per day the first
-    matching minute is found from the sorted hour and minute lists, so the work is
-    linear in days, never in minutes.
+    Each row expands to the next few days on which the schedule runs; per day the first
+    matching minute is found from the sorted hour and minute lists.
     """
     tz = F.coalesce(F.col(tz_col), F.lit("UTC"))
     local = F.from_utc_timestamp(F.col(after_col), tz)
-    c = F.col(cron_col)
     base = df.withColumn("__id", F.monotonically_increasing_id()).withColumn("__local", local)
     days = base.select(
         "__id", "__local", F.col(after_col).alias("__after"), F.col(cron_col).alias("__c"), tz.alias("__tz"),
-        F.explode(F.sequence(F.lit(0), F.lit(horizon_days))).alias("__k"),
-    ).withColumn("__day", F.date_add(F.to_date("__local"), F.col("__k")))
-    c = F.col("__c")
-    dow = F.dayofweek("__day") - 1
-    dom_ok = F.array_contains(c["dom"], F.dayofmonth("__day"))
-    dow_ok = F.array_contains(c["dow"], dow)
-    day_ok = (
-        F.array_contains(c["month"], F.month("__day"))
-        & F.when(c["dom_any"] & c["dow_any"], F.lit(True))
-        .when(c["dom_any"], dow_ok)
-        .when(c["dow_any"], dom_ok)
-        .otherwise(dom_ok | dow_ok)
+        F.explode(matching_days(F.col(cron_col), F.to_date("__local"))).alias("__day"),
     )
+    c = F.col("__c")
     hours = F.array_sort(c["hour"])
     minutes = F.array_sort(c["minute"])
-    same_day = F.col("__k") == 0
+    same_day = F.col("__day") == F.to_date("__local")
     sh, sm = F.hour("__local"), F.minute("__local")
     later_minutes = F.filter(minutes, lambda m: m > sm)
     first_h_today = F.when(F.array_contains(hours, sh) & (F.size(later_minutes) > 0), sh).otherwise(
@@ -281,7 +286,7 @@ def next_cron_time(df: DataFrame, after_col: str, cron_col: str, tz_col: str, ho
     repeated = F.when(same_day & repeats & F.array_contains(hours, sh), again(*to_utc(sh, F.try_element_at(minutes, F.lit(1)))))
     due = F.least(F.when(exists, due1).when(h2.isNotNull() & exists2, due2), repeated)
     firsts = (
-        days.filter(day_ok & (same_day | (h.isNotNull() & m.isNotNull())))
+        days.filter(same_day | (h.isNotNull() & m.isNotNull()))
         .select("__id", due.alias("due"))
         .groupBy("__id").agg(F.min("due").alias("next_due"))
     )

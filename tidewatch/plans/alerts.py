@@ -196,7 +196,7 @@ def api_degradation_rows(ctx: Ctx) -> DataFrame:
 
 
 def _api_degradation_rows(ctx: Ctx) -> DataFrame:
-    return an.api_degradation(telemetry.api_error_count_rows(ctx), ctx.as_of)
+    return an.api_degradation(telemetry.api_error_count_rows(ctx, hours=2), ctx.as_of)
 
 
 def api_degradation(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:

@@ -101,10 +101,6 @@ def account_status(spark: SparkSession, root: str, as_of: str | None = None) ->
 # ---------------------------------------------------------------- logs
 
 
-def _entries(ctx: Ctx) -> DataFrame:
-    return ctx.memo("log_entries_enriched", lambda: lg.enrich(lg.distinct_entries(ctx.table("log_entries"))))
-
-
 def service_metric_rows(ctx: Ctx) -> DataFrame:
     return ctx.memo("service_metrics", lambda: tm.service_metrics(ctx.table("metric_points")))
 
@@ -113,9 +109,13 @@ def log_signal_rows(ctx: Ctx) -> DataFrame:
     return ctx.memo("service_log_signals", lambda: lg.service_log_signals(ctx.table("log_entries")))
 
 
+def _recent_entries(ctx: Ctx, hours: int) -> DataFrame:
+    """Entries of the last ``hours``; the window is applied first, so that the scan reads and deduplicates only these."""
+    return lg.enrich(lg.distinct_entries(lg.in_window(ctx.table("log_entries"), ctx.as_of, hours)))
+
+
 def _day_entries(ctx: Ctx) -> DataFrame:
-    """Entries of the last day; the window is applied first, so that the scan reads and deduplicates only these."""
-    return ctx.memo("log_entries_day", lambda: lg.enrich(lg.distinct_entries(lg.in_window(ctx.table("log_entries"), ctx.as_of, 24))))
+    return ctx.memo("log_entries_day", lambda: _recent_entries(ctx, 24))
 
 
 def flatten_logs(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -191,19 +191,20 @@ def endpoint_log_sample(spark: SparkSession, root: str, as_of: str | None = None
 def log_search(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Newest log lines of every job and service."""
     ctx = Ctx(spark, root, as_of)
-    return lg.log_search(_entries(ctx), ctx.as_of)
+    return lg.log_search(_recent_entries(ctx, 48), ctx.as_of)
 
 
-def api_error_count_rows(ctx: Ctx, days: int = 30) -> DataFrame:
+def api_error_count_rows(ctx: Ctx, hours: int = 30 * 24) -> DataFrame:
     """Per provider and hour of the window: log lines naming it and errors among them."""
-    return ctx.memo(f"api_error_counts:{days}", lambda: _api_error_count_rows(ctx, days))
+    return ctx.memo(f"api_error_counts:{hours}", lambda: _api_error_count_rows(ctx, hours))
 
 
-def _api_error_count_rows(ctx: Ctx, days: int) -> DataFrame:
+def _api_error_count_rows(ctx: Ctx, hours: int) -> DataFrame:
     providers = [r[0] for r in ctx.table("vendor_payloads").select("provider").distinct().collect() if r[0] is not None]
     a = as_of_ts(ctx.as_of)
-    start = a - F.make_interval(days=F.lit(days))
-    e = _entries(ctx).filter((F.col("ts") >= start) & (F.col("ts") < a)).withColumn("hour", F.date_trunc("hour", "ts"))
+    start = a - F.make_interval(hours=F.lit(hours))
+    logs = ctx.table("log_entries").filter((F.col("ts") >= start) & (F.col("ts") < a))
+    e = lg.enrich(lg.distinct_entries(logs)).withColumn("hour", F.date_trunc("hour", "ts"))
     low = F.lower(F.col("line"))
     named = F.filter(F.array(*[F.lit(p) for p in providers]) if providers else F.array().cast("array<string>"),
                      lambda p: low.contains(F.lower(p)))
