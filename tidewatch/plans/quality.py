@@ -169,11 +169,14 @@ def adaptive_rows(ctx: Ctx) -> DataFrame:
 
 
 def observed_segment_values(ctx: Ctx, state: DataFrame) -> DataFrame:
-    """Distinct ``(table_name, variable, value)`` of live rows for the tracked columns."""
-    frames = []
+    """Distinct ``(table_name, variable, value)`` of live rows for the columns that ``state`` tracks."""
+    known = {tuple(row) for row in state.select("table_name", "variable").distinct().collect()}
+    frames = [ctx.spark.createDataFrame([], "table_name string, variable string, value string")]
     for mt in MONITORED:
         df = ctx.monitored(mt)
-        tracked = [c for c in mt.segments if c in df.columns]
+        tracked = [c for c in mt.segments if (mt.table_name, c) in known and c in df.columns]
+        if not tracked:
+            continue
         cols = {c: F.col(c) for c in tracked}
         vals = profile.unpivot_values(cdc.live_rows(df), cols, name="variable").distinct()
         frames.append(vals.select(F.lit(mt.table_name).alias("table_name"), "variable", "value"))
