@@ -4,9 +4,11 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.operators import anomalies, catalog, checks, costs, logs, telemetry
+from tidewatch.operators.incidents import data_downtime
 from tidewatch.plans.alerts import merge_by_key
 
 AS_OF = "2026-07-01 00:00:00"
@@ -264,3 +266,57 @@ def test_day_window_reaches_the_scan(spark, sf001):
 
     plan = jobs.endpoint_breakdown(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(ts" in plan and "LessThanOrEqual(ts" in plan
+
+
+def test_data_downtime_equals_hour_by_hour_count(spark):
+    rnd = random.Random(3)
+    start, as_of = dt.datetime(2026, 1, 1), dt.datetime(2026, 4, 1)
+    spans = []
+    for i in range(60):
+        begin = rnd.randrange(0, 2000)
+        length = None if rnd.random() < 0.1 else rnd.choice([0, 1, 5, 30, 900])
+        if length is None or begin + length <= 90 * 24:
+            spans.append((f"t{i % 5}", begin, length, rnd.choice(["warn", "critical"])))
+    spans.append(("edge", 30 * 24, 24, "warn"))  # ends as January does
+    at = lambda hour: start + dt.timedelta(hours=hour)
+    incidents = spark.createDataFrame([("d", t, at(b), None if n is None else at(b + n), s) for t, b, n, s in spans],
+                                      "database_name string, table_name string, opened_at timestamp, resolved_at timestamp, severity string")
+    history = spark.createDataFrame([("d", "quiet", at(5))] * 2 + [("d", t, at(b)) for t, b, _, _ in spans], "database_name string, table_name string, run_ts timestamp")
+    want = {("quiet", start.date()): (0, 0.0, 0.0, None)}
+    for table in {t for t, *_ in spans}:
+        own = [(b, 90 * 24 if n is None else b + n, n, s) for t, b, n, s in spans if t == table]
+        for month in (1, 2, 3):
+            inside = lambda hour: at(hour).month == month
+            bad, critical = ({h for b, e, _, s in own if s in kinds for h in range(b, e) if inside(h)} for kinds in (("warn", "critical"), ("critical",)))
+            begun = [n for b, _, n, _ in own if inside(b)]
+            solved = [n for n in begun if n is not None]
+            if bad or begun:
+                want[table, dt.date(2026, month, 1)] = (len(begun), float(len(bad)), float(len(critical)), sum(solved) / len(solved) if solved else None)
+    got = {(r.table_name, r.month): (r.opened, r.bad_hours, r.critical_hours, r.mean_hours_to_resolve)
+           for r in data_downtime(history, incidents, str(as_of)).collect()}
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        assert got[key] == pytest.approx(row), key
+
+
+def test_schema_changes_between_successive_listings(spark):
+    listed = {1: [("t", "a", "int"), ("t", "b", "int"), ("t", "b", "text"), ("gone", "x", "int"), ("back", "x", "int")],
+              2: [("t", "a", "long"), ("t", "a", "long"), ("t", "b", "text"), ("t", "b", "int"), ("t", "A", "int")],
+              3: [("t", "a", "long"), ("new", "x", "int"), ("back", "y", "int")]}
+    at = lambda day: dt.datetime(2026, 1, day)
+    rows = [(at(day), "d", *column) for day, columns in listed.items() for column in columns]
+    listing = spark.createDataFrame(rows, "snapshot_at timestamp, database_name string, table_name string, name string, type string")
+    assert sorted(tuple(r) for r in catalog.schema_changes(listing).drop("database_name").collect()) == sorted([
+        (at(2), "t", "a", "retyped", "int", "long"), (at(2), "t", "A", "added", None, "int"),
+        (at(3), "t", "A", "removed", "int", None), (at(3), "t", "b", "removed", "int, text", None)])
+
+
+def test_partial_feed_loss_counts_what_was_known(spark):
+    ago = lambda days: T0 - dt.timedelta(days=days)
+    rows = [(" Web ", ago(3), ago(3))] * 2 + [("web", ago(7), ago(6.9))]  # the last counts in week 0, from its first moment on
+    rows += [("web", ago(10 + 7 * week), ago(10 + 7 * week)) for week in range(4) for _ in range(4)]
+    rows += [("web", ago(10), ago(1))] * 9  # late: not known when their week ended
+    rows += [("  ", ago(day), ago(day)) for day in range(1, 35)] + [(None, ago(10), ago(10)), ("rare", ago(10), ago(10))]
+    sales = spark.createDataFrame(rows, "platform string, at timestamp, _peerdb_synced_at timestamp")
+    got = [tuple(r) for r in checks.partial_feed_loss(sales, ["platform"], F.col("at"), AS_OF).collect()]
+    assert got == [("platform", "web", 3, 4.0, 25.0, "warn")]

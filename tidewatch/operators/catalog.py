@@ -191,6 +191,26 @@ def schema_drift(listing: DataFrame) -> DataFrame:
     return pair.select(*TABLE_KEY, "old_hash", "new_hash", status.alias("status"))
 
 
+def schema_changes(listing: DataFrame) -> DataFrame:
+    """Columns that were added, removed or retyped between each snapshot and the one before it, in tables that both list.
+
+    Each column counts once for its own snapshot and once as the past of the next one, so a single shuffle by table compares all
+    snapshots.  A name listed with several types has them joined in order."""
+    snapshots = ranked_snapshots(listing, keep=None).select("snapshot_at", "rk")
+    types = F.array_join(F.sort_array(F.collect_set("type")), ", ")
+    columns = listing.groupBy("snapshot_at", *TABLE_KEY, F.col("name").alias("column_name")).agg(types.alias("type"))
+    ranked = columns.join(F.broadcast(snapshots), "snapshot_at").drop("snapshot_at")
+    sides = F.array(F.struct(F.col("rk"), F.lit(None).cast("string").alias("old_type"), F.col("type").alias("new_type")),
+                    F.struct((F.col("rk") - 1).alias("rk"), F.col("type").alias("old_type"), F.lit(None).cast("string").alias("new_type")))
+    both = ranked.select(*TABLE_KEY, "column_name", F.inline(sides)).groupBy("rk", *TABLE_KEY, "column_name").agg(
+        F.max("old_type").alias("old_type"), F.max("new_type").alias("new_type"))
+    table = Window.partitionBy("rk", *TABLE_KEY)
+    both = both.withColumns({"listed_before": F.max("old_type").over(table).isNotNull(), "listed_now": F.max("new_type").over(table).isNotNull()})
+    changed = both.where(F.col("listed_before") & F.col("listed_now") & ~F.col("old_type").eqNullSafe(F.col("new_type")))
+    change = F.when(F.col("old_type").isNull(), "added").when(F.col("new_type").isNull(), "removed").otherwise("retyped")
+    return changed.join(F.broadcast(snapshots), "rk").select("snapshot_at", *TABLE_KEY, "column_name", change.alias("change"), "old_type", "new_type")
+
+
 def volume_drop(listing: DataFrame) -> DataFrame:
     """Row-count drop of each table between the two latest snapshots."""
     from tidewatch.operators.checks import volume_verdict

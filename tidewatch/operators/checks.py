@@ -245,6 +245,26 @@ def segment_freshness(judged: DataFrame, max_listed: int = 50) -> DataFrame:
     return agg.select("variable", "judged", "late", pct.alias("affected_pct"), "stale_values", "dead_values", status.alias("status"))
 
 
+def partial_feed_loss(rows: DataFrame, segments: Sequence[str], event_ts: Column, as_of, synced_col: str = "_peerdb_synced_at") -> DataFrame:
+    """Segment values whose row count of the last week fell against the median of the four weeks before.
+
+    Each week counts only what was known when it ended, so rows that are still to come don't look like a loss.  All weeks and
+    segments are counted in one aggregate; values without rows in most of the earlier weeks have no usual count and are left out."""
+    week_us = 7 * MICROS_PER_DAY
+    week = F.floor((age_micros(as_of, event_ts) - 1) / F.lit(week_us))
+    known = rows.withColumn("__week", week).where(
+        F.col("__week").between(0, 4) & (age_micros(as_of, F.col(synced_col)) > F.col("__week") * week_us))
+    pairs = F.array(*[F.struct(F.lit(name).alias("variable"), segment_key(F.col(name)).alias("value_key")) for name in segments])
+    counts = known.select("__week", F.inline(pairs)).where("value_key != ''").groupBy("variable", "value_key").agg(
+        *[F.count_if(F.col("__week") == k).alias(f"week_{k}") for k in range(5)])
+    earlier = [F.col(f"week_{k}") for k in range(1, 5)]
+    median = (sum(earlier[1:], earlier[0]) - F.greatest(*earlier) - F.least(*earlier)) / 2
+    judged = counts.withColumn("usual_rows", median).where("usual_rows > 0")
+    drop = (F.col("usual_rows") - F.col("week_0")) * 100.0 / F.col("usual_rows")
+    status = F.when(drop >= 30, "fail").when(drop >= 5, "warn").otherwise("ok")
+    return judged.select("variable", "value_key", F.col("week_0").alias("current_rows"), "usual_rows", drop.alias("drop_pct"), status.alias("status"))
+
+
 def reconcile_pair(a: Column, b: Column, direction: Column, tolerance: Column, mode: Column) -> tuple[Column, Column]:
     """``(diff_pct, status)`` of a rule: ``|a - b| / max(b, 1) * 100``; ``a≈b`` passes
     within tolerance, ``a≥b`` when a >= b, ``a≤b`` when a <= b.  A breach warns in

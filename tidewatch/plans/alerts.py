@@ -286,6 +286,13 @@ def incident_alerts(spark: SparkSession, root: str, as_of: str | None = None) ->
     return inc.incident_alerts(incident_rows(Ctx(spark, root, as_of))).drop("table_name")
 
 
+def data_downtime(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Hours per table and month in which its data was known to be bad."""
+    ctx = Ctx(spark, root, as_of)
+    history = ctx.table("check_history").where(F.col("run_ts") <= as_of_ts(ctx.as_of))
+    return inc.data_downtime(history, inc.incident_lifecycle(history), ctx.as_of)
+
+
 def incident_rollup(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Databases with three or more open table-level incidents."""
     return inc.incident_rollup(incident_rows(Ctx(spark, root, as_of)))

@@ -71,6 +71,11 @@ def schema_drift(spark: SparkSession, root: str, as_of: str | None = None) -> Da
     return cat.schema_drift(_listing(ctx))
 
 
+def schema_changes(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Columns added, removed or retyped between successive listings."""
+    return cat.schema_changes(_listing(Ctx(spark, root, as_of)))
+
+
 def volume_drop(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Row-count drop per table against the previous listing."""
     ctx = Ctx(spark, root, as_of)

@@ -361,3 +361,9 @@ def restated_sales(spark: SparkSession, root: str, as_of: str | None = None) ->
     ctx = Ctx(spark, root, as_of)
     lines = ctx.table("sales_cdc").withColumns({"day": F.to_date(SALES.event_ts()), "amount": parse_measure(F.col("net_sales"))})
     return cdc.restated_totals(lines, SALES.spec, as_of_ts(ctx.as_of))
+
+
+def partial_feed_loss(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Sales segment values that still report, but with far fewer rows than usual."""
+    ctx = Ctx(spark, root, as_of)
+    return checks.partial_feed_loss(cdc.live_rows(ctx.monitored(SALES)), SALES_JUDGED_SEGMENTS, SALES.event_ts(), ctx.as_of)
