@@ -10,6 +10,7 @@ from tidewatch.operators import cdc, incidents, logs
 from tidewatch.operators import telemetry as tm
 from tidewatch.plans import alerts
 from tidewatch.plans.context import SALES, Ctx
+from tidewatch.sources.tables import SALES_CDC_SCHEMA
 from tidewatch.streaming import jobs as sj
 from tidewatch.streaming.store import file_stream
 
@@ -109,10 +110,64 @@ def test_incidents_ignore_replayed_runs():
     # fails at 1, recovers at 2, the run of 1 is replayed, fails at 5 with its worst result in a later batch
     for hour, rank in [(1, 2), (2, 0), (1, 2), (5, 1), (5, 2), (5, 1)]:
         frames = sj._incident_state(("d", "t", "v", "coverage"), iter([pd.DataFrame({"run_ts": [at(hour)], "rank": [rank]})]), state)
-        events += [tuple(row)[4:] for frame in frames for row in frame.astype(object).where(frame.notna(), None).itertuples(index=False)]
+        events += [tuple(row)[4:7] for frame in frames for row in frame.astype(object).where(frame.notna(), None).itertuples(index=False)]
     assert events == [(at(1), None, "critical"), (at(1), at(2), "critical"), (at(5), None, "warn"), (at(5), None, "critical")]
 
 
+def test_a_worse_result_of_a_run_takes_back_that_it_resolved_the_incident():
+    at = lambda hour: pd.Timestamp(2026, 1, 1, hour)
+    events = {}
+    # fails at 1; the run of 2 is good at first, then has a warning; the run of 3 is good
+    for check, resolved in [("coverage", at(3)), ("reconciliation", at(3))]:
+        state = KeptState()
+        for hour, rank in [(1, 2), (2, 0), (2, 1), (3, 0)]:
+            for frame in sj._incident_state(("d", "t", "v", check), iter([pd.DataFrame({"run_ts": [at(hour)], "rank": [rank]})]), state):
+                for row in frame.itertuples(index=False):
+                    events[check, row.opened_at] = (row.seq, row.resolved_at, row.severity)
+        assert events.pop((check, at(1)))[1:] == (resolved, "critical")
+    assert events == {}
+
+
+def test_late_points_change_only_their_own_hour(spark, tmp_path):
+    at = lambda hour, minute: pd.Timestamp(2026, 1, 1, hour, minute)
+    point = lambda ts, value, kind="2xx": (ts.to_pydatetime(), "api", "a", "request_count", kind, value)
+    columns = "ts timestamp, service_name string, series string, metric string, response_class string, value double"
+    folder, work = str(tmp_path / "points"), str(tmp_path / "w")
+    counts = lambda: {r.hour.hour: (r.request_count, r.error_count) for r in sj.run_service_counts(
+        spark, folder, work, spark.createDataFrame([], columns).schema).collect()}
+    add = lambda *points: spark.createDataFrame(points, columns).coalesce(1).write.mode("append").parquet(folder)
+    add(point(at(1, 5), 3.0), point(at(2, 5), 4.0))
+    assert counts() == {1: (3, 0), 2: (4, 0)}
+    files = lambda hour: sorted(str(f) for f in (tmp_path / "w" / "counts").rglob("*.parquet") if f"hour_no={int(at(hour, 0).timestamp()) // 3600}" in str(f))
+    untouched = files(2)
+    add(point(at(1, 5), 3.0), point(at(1, 9), 2.0, "5xx"))  # one repeated, one new
+    assert counts() == {1: (5, 2), 2: (4, 0)}
+    assert untouched and files(2) == untouched
+
+
+def test_current_rows_keep_deletes_and_old_parts(spark, tmp_path):
+    def batch(*changes):
+        rows = [(order, 1, version, deleted) for order, version, deleted in changes]
+        df = spark.createDataFrame(rows, "order_id bigint, line_no int, _peerdb_version bigint, _peerdb_is_deleted int")
+        return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SALES_CDC_SCHEMA.fields])
+
+    table = sj.CurrentTable(spark, str(tmp_path / "current"), buckets=4)
+    live = lambda: sorted((r.order_id, r._peerdb_version) for r in sj.live_winners(table.read()).collect())
+    table.merge(batch(*[(order, 2, 0) for order in range(20)]), 0)
+    table.merge(batch((3, 3, 1), (4, 2, 1)), 1)  # a later delete, and one that wins a tie
+    want = [(order, 2) for order in range(20) if order not in (3, 4)]
+    assert live() == want
+    parts = {f.parent for f in (tmp_path / "current").rglob("*.parquet")}
+    table.merge(batch((3, 1, 0)), 2)  # an old change brings nothing back
+    table.merge(batch((3, 1, 0)), 2)  # nor does the same batch again
+    assert live() == want
+    assert len({f.parent for f in (tmp_path / "current").rglob("*.parquet")} - parts) == 1
+    for number in range(3, 8):
+        table.merge(batch((5, number, 0)), number)
+    assert live() == sorted([pair for pair in want if pair[0] != 5] + [(5, 7)])
+    assert max(len(list(bucket.iterdir())) for bucket in (tmp_path / "current").glob("bucket=*")) <= 3
+
+
 def test_suppression_orders_times_across_frames():
     at = lambda hour: pd.Timestamp(2026, 1, 1, hour)
     frames = iter([pd.DataFrame({"at": [at(6), at(3)]}), pd.DataFrame({"at": [at(1), at(5)]})])
