@@ -211,6 +211,19 @@ def schema_changes(listing: DataFrame) -> DataFrame:
     return changed.join(F.broadcast(snapshots), "rk").select("snapshot_at", *TABLE_KEY, "column_name", change.alias("change"), "old_type", "new_type")
 
 
+def broken_references(references: DataFrame, listing: DataFrame) -> DataFrame:
+    """Referenced tables and columns that the latest snapshot does not list, once per source.
+
+    ``references``: ``(source, database_name, table_name, columns)``.  A missing table gives one row without a column, and none
+    for its columns.  Null and blank column names refer to nothing."""
+    names = snapshot(listing).groupBy(*TABLE_KEY).agg(F.collect_set("name").alias("listed"))
+    named = F.filter("columns", lambda name: F.coalesce(strip_ws(name) != "", F.lit(False)))
+    checked = references.withColumn("columns", named).join(names, TABLE_KEY, "left")
+    nothing = F.array(F.lit(None).cast("string"))
+    missing = F.when(F.col("listed").isNull(), nothing).otherwise(F.array_except("columns", "listed"))
+    return checked.select("source", *TABLE_KEY, F.explode(missing).alias("column_name")).distinct()
+
+
 def volume_drop(listing: DataFrame) -> DataFrame:
     """Row-count drop of each table between the two latest snapshots."""
     from tidewatch.operators.checks import volume_verdict

@@ -93,6 +93,21 @@ def error_headlines(logs: DataFrame) -> DataFrame:
     return e.select("log_id", h.alias("headline")).select("log_id", "headline", short_description(F.col("headline")).alias("short"))
 
 
+def job_failure_causes(failed: DataFrame, logs: DataFrame) -> DataFrame:
+    """The newest error headline that each failed run's job logged while it ran.
+
+    Runs and entries meet by job and hour, and only where the run lasted through the entry's time."""
+    errors = enrich(logs.filter((F.col("kind") == "run_job") & is_error_severity(F.col("severity")) & F.col("http_request").isNull()))
+    errors = errors.select(F.col("service_name").alias("job_name"), "ts", "log_id", headline(F.col("line")).alias("headline")).filter("headline != ''")
+    runs = failed.select("execution", "job_name", F.coalesce("start_time", "create_time").alias("began"), F.col("completion_time").alias("failed_at"),
+                         "failures_in_a_row")
+    hour = lambda ts: F.floor(F.unix_seconds(ts) / 3600)
+    spans = runs.filter("began <= failed_at").withColumn("hour", F.explode(F.sequence(hour("began"), hour("failed_at"))))
+    during = spans.join(errors.withColumn("hour", hour("ts")), ["job_name", "hour"]).filter(F.col("ts").between(F.col("began"), F.col("failed_at")))
+    causes = during.groupBy("execution").agg(F.max_by("headline", F.struct("ts", "log_id")).alias("cause"))
+    return runs.join(causes, "execution", "left").select("execution", "job_name", "failed_at", "cause", "failures_in_a_row")
+
+
 def error_patterns(logs: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Recurring application errors per service: headlines that differ only in case, spacing, numbers and ids are one pattern.
 

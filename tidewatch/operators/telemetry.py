@@ -133,6 +133,16 @@ def job_executions(runs: DataFrame, as_of, days: int = 2, limit: int = 200) -> D
                          F.when(~running, run_duration_ms(ranked)).alias("duration_ms"))
 
 
+def failed_runs(runs: DataFrame, as_of) -> DataFrame:
+    """Failed runs that had ended by ``as_of``, with the number of runs of the job that have failed in a row."""
+    ended = distinct_runs(runs.filter(F.col("completion_time") <= as_of_ts(as_of)))
+    ended = ended.withColumn("failed", (F.col("failed_count") > 0) | (F.col("cancelled_count") > 0))
+    order = Window.orderBy("completion_time", "execution").rowsBetween(Window.unboundedPreceding, 0)
+    ended = ended.withColumn("streak", F.count_if(~F.col("failed")).over(order.partitionBy("job_name")))
+    failures = F.count_if("failed").over(order.partitionBy("job_name", "streak"))
+    return ended.withColumn("failures_in_a_row", failures).filter("failed")
+
+
 def duration_p95_between(runs: DataFrame, start: Column, end: Column, name: str) -> DataFrame:
     r = distinct_runs(runs.filter((F.col("completion_time") >= start) & (F.col("completion_time") < end)))
     return r.groupBy("job_name").agg(F.percentile(run_duration_ms(r).cast("double"), 0.95).alias(name))
@@ -293,6 +303,12 @@ def next_cron_time(df: DataFrame, after_col: str, cron_col: str, tz_col: str) ->
     return base.join(firsts, "__id", "left").drop("__id", "__local")
 
 
+def next_due(schedules: DataFrame, after_col: str) -> DataFrame:
+    """Adds ``next_due`` to schedules with valid cron text: when each runs next after ``after_col``."""
+    parsed = schedules.withColumn("__cron", parse_cron(F.col("schedule"))).filter(F.col("__cron.valid"))
+    return next_cron_time(parsed, after_col, "__cron", "time_zone")
+
+
 # ---------------------------------------------------------------- vendor status
 
 _INDICATOR_SCHEMA = T.StructType([

@@ -76,6 +76,30 @@ def schema_changes(spark: SparkSession, root: str, as_of: str | None = None) ->
     return cat.schema_changes(_listing(Ctx(spark, root, as_of)))
 
 
+def stored_references(ctx: Ctx) -> DataFrame:
+    """``(source, database_name, table_name, columns)``: what targets, tracked segments, watched tables and annotations refer to."""
+    a = as_of_ts(ctx.as_of)
+    nothing = F.array().cast("array<string>")
+    listed = lambda array: F.coalesce(array, nothing)
+    watched = ctx.table("freshness_history").where((F.col("checked_at") > a - F.expr("INTERVAL 24 HOURS")) & (F.col("checked_at") <= a))
+    maker = _parsed(ctx).where("valid AND annotator = 'maker'").groupBy(*TABLE_KEY).agg(F.max_by("ann", F.struct("annotated_at", "payload")).alias("ann"))
+    sources = {
+        "target": (ctx.table("monitor_targets").where("status = 'active'"), F.concat(
+            F.array("variable", "event_date_column", F.coalesce("freshness_column", F.lit("_peerdb_synced_at"))), listed(F.col("key_columns")))),
+        "segment": (ctx.table("segment_state").where("lifecycle = 'active'"), F.array("variable")),
+        "watchlist": (watched, nothing),
+        "annotation": (maker, F.concat(F.array("ann.event_date_column"), listed(F.col("ann.dedup_key")), listed(F.col("ann.variables.column")))),
+    }
+    return _union([rows.select(F.lit(source).alias("source"), *TABLE_KEY, columns.alias("columns")).distinct()
+                   for source, (rows, columns) in sources.items()])
+
+
+def broken_references(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Tables and columns that monitoring still refers to, but the warehouse no longer has."""
+    ctx = Ctx(spark, root, as_of)
+    return cat.broken_references(stored_references(ctx), _listing(ctx))
+
+
 def volume_drop(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Row-count drop per table against the previous listing."""
     ctx = Ctx(spark, root, as_of)

@@ -54,6 +54,12 @@ def job_executions(spark: SparkSession, root: str, as_of: str | None = None) ->
     return tm.job_executions(ctx.table("job_runs"), ctx.as_of)
 
 
+def job_failure_causes(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """What each failed job run last reported as an error, and how many runs in a row have failed."""
+    ctx = Ctx(spark, root, as_of)
+    return lg.job_failure_causes(tm.failed_runs(ctx.table("job_runs"), ctx.as_of), ctx.table("log_entries"))
+
+
 def schedule_rows(ctx: Ctx) -> DataFrame:
     return ctx.memo("schedule_rows", lambda: _schedule_rows(ctx))
 
@@ -72,8 +78,7 @@ def missed_schedule_rows(ctx: Ctx, late_minutes: int = 60) -> DataFrame:
     sched = schedule_rows(ctx).filter(F.col("target_type") == "cloud_run_job")
     status = job_status_rows(ctx).filter(~F.col("job_status").isin("running", "stuck")).select(
         F.col("job_name").alias("target_name"), F.col("last_execution_at").alias("last_run_at"))
-    j = sched.join(status, "target_name").withColumn("__cron", tm.parse_cron(F.col("schedule"))).filter(F.col("__cron.valid"))
-    j = tm.next_cron_time(j, "last_run_at", "__cron", "time_zone")
+    j = tm.next_due(sched.join(status, "target_name"), "last_run_at")
     a = as_of_ts(ctx.as_of)
     late = (F.unix_micros(a) - F.unix_micros("next_due")) > late_minutes * 60_000_000
     return j.select("scheduler_name", F.col("target_name").alias("job_name"), "last_run_at", "next_due",
