@@ -42,3 +42,18 @@ def test_blocks_and_empty_tables(spark, monkeypatch):
     assert {r.item_id for r in decontamination.contained_items(docs, items).collect()} == {1, 2}
     assert decontamination.contained_items(docs, items.limit(0)).collect() == []
     assert decontamination.contained_items(docs.limit(0), items).collect() == []
+
+
+def test_signatures_find_every_document_that_lacks_a_quarter():
+    for size in (1, 2, 3, 4, 5, 7, 8, 40, 59):
+        lacking = max(n for n in range(size + 1) if size - n >= 0.75 * size)
+        assert decontamination.signature_size(size, 0.75) in (lacking + 1, 15)
+    assert decontamination.signature_size(10_000, 0.75) == 15
+    assert decontamination.signature_size(10_000, 1) == 1
+
+
+def test_ids_of_other_types(spark):
+    docs = spark.createDataFrame([("a", "one two three four five six")], "doc_id string, text string")
+    for kind, item in [("int", 7), ("string", "seven")]:
+        items = spark.createDataFrame([(item, "two three four five six")], f"item_id {kind}, text string")
+        assert [tuple(row) for row in decontamination.contained_items(docs, items).collect()] == [("a", item, 1.0)]

@@ -1,15 +1,15 @@
 """Benchmark decontamination: find test items inside documents of any length.
 
-Items are partitioned by size.  The similarity of a short item to a long document says nothing, so the
-search is for containment: each minimum of an item's MinHash signature is one of its shingles,
-and a document that contains a share ``c`` of the item has each of them with probability ``c``.
-A document that has any is a candidate; all shingles of the item are then counted exactly.  An item with
-no more shingles than the signature is long is always found; at ``c`` = 0.75 a longer one is
-missed with probability 0.25 ** signature.
+The similarity of a short item to a long document says nothing, so the search is for containment.  A document that holds
+the share ``c`` of an item's shingles has each minimum of its MinHash signature with probability ``c``.  Signatures are
+as long as an item's size asks for: one shingle more than a document may lack, which finds every pair, or for large items as
+many as leave a chance of ``MISSED`` to overlook one.  Only minima are looked up; the shingles of an item are counted
+in the few documents that have one of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidewatch.llm.arrow import slices, tidied
 from tidewatch.llm.shingles import mixed, shingle_hashes, word_hashes
@@ -24,67 +25,87 @@ from tidewatch.session import ship_package
 
 SHINGLE = 5
 
-#: Minima in an item's signature.
-SIGNATURE = 16
+#: Greatest chance that an item's signature misses a document which holds the asked share of it.
+MISSED = 1e-9
 
-#: Bytes of item text that may be sent to every task at once; more items are searched in blocks.
+#: Bytes of item shingles that may be sent to every task at once; more items are searched in blocks.
 BLOCK_BYTES = 64 << 20
 
 
+def signature_size(size: int, share: float) -> int:
+    """Minima to look up for an item of ``size`` distinct shingles."""
+    certain = size - math.ceil(share * size) + 1
+    return certain if share >= 1 else min(certain, math.ceil(math.log(MISSED) / math.log(1 - share)))
+
+
+def item_shingles(items: DataFrame) -> DataFrame:
+    """``item_id``, words per shingle, and the item's distinct shingle hashes in the order of their MinHash values.
+
+    Items with fewer words than a shingle have one, all of them; items without words have no row."""
+    schema = T.StructType([items.schema["item_id"], T.StructField("width", T.IntegerType()), T.StructField("shingles", T.BinaryType())])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, 1):
+                words, item = word_hashes(piece.column(1))
+                ends = np.searchsorted(item, np.arange(piece.num_rows + 1))
+                own, widths, shingles = [], [], []
+                for i in np.flatnonzero(np.diff(ends)).tolist():
+                    width = min(SHINGLE, int(ends[i + 1] - ends[i]))
+                    hashes = np.unique(shingle_hashes(words[ends[i] : ends[i + 1]], item[ends[i] : ends[i + 1]] - i, width)[0])
+                    own.append(i)
+                    widths.append(width)
+                    shingles.append(hashes[np.argsort(mixed(hashes))].tobytes())
+                columns = [piece.column(0).take(pa.array(own, pa.int64())), pa.array(widths, pa.int32()), pa.array(shingles, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return items.select("item_id", "text").mapInArrow(tidied(read), schema)
+
+
 @dataclass(frozen=True)
-class Partition:
+class Index:
     """Items whose shingles have the same number of words."""
 
     width: int
-    items: np.ndarray  # ids
-    sizes: np.ndarray  # distinct shingles of each item
-    keys: np.ndarray  # sorted distinct shingles of all items
-    owners: np.ndarray  # items by shingle ...
-    starts: np.ndarray  # ... and where those of each key start
-    minima: np.ndarray  # whether a key is in its owner's signature
-
-
-def partitions(ids: np.ndarray, texts: pa.Array) -> list[Partition]:
-    """Index items by size: those with fewer words than a shingle are searched whole."""
-    words, item = word_hashes(texts)
-    counts = np.bincount(item, minlength=len(ids))
-    out = []
-    for width in np.unique(np.minimum(counts[counts > 0], SHINGLE)).tolist():
-        chosen = counts == width if width < SHINGLE else counts >= width
-        inside = chosen[item]
-        hashes, owners = shingle_hashes(words[inside], item[inside], width)
-        hashes, owners = np.unique(np.stack([hashes, owners.astype(np.uint64)]), axis=1)
-        owners = owners.astype(np.int64)
-        minima = np.zeros(len(hashes), dtype=bool)
-        order = np.argsort(owners, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(owners[order])) + 1):
-            if len(own) <= SIGNATURE:
-                minima[own] = True
-            else:
-                for seed in range(SIGNATURE):
-                    minima[own[np.argmin(mixed(hashes[own] + np.uint64(seed * 0x5851F42D4C957F2D % 2**64)))]] = True
-        keys, starts = np.unique(hashes, return_index=True)
-        sizes = np.bincount(owners, minlength=len(ids))
-        out.append(Partition(width, ids, sizes, keys, owners, np.append(starts, len(owners)), minima))
-    return out
-
-
-def leaks(words: np.ndarray, text: np.ndarray, part: Partition, share: float) -> Iterator[tuple[int, int, float]]:
+    items: np.ndarray  # their places in the block
+    shingles: np.ndarray  # of all items ...
+    starts: np.ndarray  # ... and where those of each start
+    minima: np.ndarray  # sorted signature shingles ...
+    owners: np.ndarray  # ... and the items that they are of
+
+    @classmethod
+    def of(cls, width: int, items: list[int], shingles: list[np.ndarray], share: float) -> Index:
+        signatures = [own[: signature_size(len(own), share)] for own in shingles]
+        minima, owners = np.concatenate(signatures), np.repeat(np.arange(len(items)), [len(own) for own in signatures])
+        order = np.argsort(minima, kind="stable")
+        starts = np.cumsum([0, *[len(own) for own in shingles]])
+        return cls(width, np.array(items), np.concatenate(shingles), starts, minima[order], owners[order])
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to its end."""
+    counts = ends - starts
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def leaks(words: np.ndarray, text: np.ndarray, index: Index, share: float) -> Iterator[tuple[int, int, float]]:
     """(text, item, contained share) of each item that a text holds."""
-    hashes, text = shingle_hashes(words, text, part.width, short=False)
-    at = np.minimum(np.searchsorted(part.keys, hashes), len(part.keys) - 1)
-    hit = part.keys[at] == hashes
-    if not hit.any():
+    hashes, text = shingle_hashes(words, text, index.width, short=False)
+    first, last = np.searchsorted(index.minima, hashes), np.searchsorted(index.minima, hashes, side="right")
+    hit = np.flatnonzero(last > first)
+    if not len(hit):
         return
-    text, key = np.unique(np.stack([text[hit], at[hit]]), axis=1)
-    counts = part.starts[key + 1] - part.starts[key]
-    rows = np.repeat(part.starts[key] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    pairs, pair = np.unique(np.stack([np.repeat(text, counts), part.owners[rows]]), axis=1, return_inverse=True)
-    pair = pair.reshape(-1)
-    found = np.bincount(pair, minlength=pairs.shape[1])
-    candidate = np.bincount(pair, part.minima[rows], minlength=pairs.shape[1]) > 0
-    for i in np.flatnonzero(candidate & (found >= share * part.sizes[pairs[1]])).tolist():
-        yield int(pairs[0, i]), int(pairs[1, i]), found[i] / part.sizes[pairs[1, i]]
+    owners = index.owners[ranges(first[hit], last[hit])]
+    texts, candidates = np.unique(np.stack([np.repeat(text[hit], (last - first)[hit]), owners]), axis=1)
+    for one in np.unique(texts).tolist():
+        own = np.unique(hashes[np.searchsorted(text, one) : np.searchsorted(text, one, side="right")])
+        items = candidates[texts == one]
+        sizes = index.starts[items + 1] - index.starts[items]
+        wanted = index.shingles[ranges(index.starts[items], index.starts[items + 1])]
+        held = own[np.minimum(np.searchsorted(own, wanted), len(own) - 1)] == wanted
+        found = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes) - sizes)
+        for i in np.flatnonzero(found >= share * sizes).tolist():
+            yield one, int(index.items[items[i]]), found[i] / sizes[i]
 
 
 def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.75) -> DataFrame:
@@ -95,50 +116,49 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.75) -> D
     at least ``share``.  Items of fewer words are searched as one sequence; items and documents
     without words match nothing.  Repeated rows give repeated pairs; other columns are ignored.
 
-    Items go to the tasks in blocks of at most ``BLOCK_BYTES`` of text, each with a pass over the documents.
+    Spark tasks hash the items.  Their shingles go to the tasks that read documents in blocks of at most ``BLOCK_BYTES``, each with
+    a pass over the documents.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    id_field, item_field = docs.schema["doc_id"], items.schema["item_id"]
-    schema = T.StructType([id_field, item_field, T.StructField("containment", T.DoubleType())])
+    schema = T.StructType([docs.schema["doc_id"], items.schema["item_id"], T.StructField("containment", T.DoubleType())])
+    item_type = to_arrow_schema(schema).field("item_id").type
     docs = docs.select("doc_id", "text")
 
-    def search(block: pa.Table) -> DataFrame:
-        texts = block.column("text").combine_chunks()
-        texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-        index = spark.sparkContext.broadcast((partitions(np.arange(len(texts)), texts), block.column("item_id").to_pylist()))
+    def search(names: list, indexes: list[Index]) -> DataFrame:
+        block = spark.sparkContext.broadcast((names, indexes))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts, names = index.value
+            names, indexes = block.value
             for batch in batches:
                 for piece in slices(batch, 1):
                     words, text = word_hashes(piece.column(1))
-                    found = [pair for part in parts for pair in leaks(words, text, part, share)]
+                    found = [pair for index in indexes for pair in leaks(words, text, index, share)]
                     own = piece.column(0).take(pa.array([x[0] for x in found], pa.int64()))
-                    item = pa.array([names[x[1]] for x in found], block.schema.field("item_id").type)
+                    item = pa.array([names[x[1]] for x in found], item_type)
                     yield pa.RecordBatch.from_arrays([own, item, pa.array([x[2] for x in found], pa.float64())], names=schema.names)
 
         return docs.mapInArrow(tidied(find), schema)
 
     found = spark.createDataFrame([], schema)
-    for block in item_blocks(items.select("item_id", "text").where("text is not null")):
-        found = found.unionByName(search(block))
+    for names, indexes in item_blocks(item_shingles(items), share):
+        found = found.unionByName(search(names, indexes))
     return found
 
 
-def item_blocks(items: DataFrame) -> Iterator[pa.Table]:
-    """Items in blocks of bounded size, one at a time on the driver."""
-    rows, size = [], 0
-    fields = [("item_id", pa.int64() if items.schema["item_id"].dataType.typeName() == "long" else pa.string()), ("text", pa.string())]
-    table = lambda: pa.Table.from_pylist([row.asDict() for row in rows], pa.schema(fields))
+def item_blocks(items: DataFrame, share: float) -> Iterator[tuple[list, list[Index]]]:
+    """The ids and indexes of hashed items in blocks of bounded size, one at a time on the driver."""
+    names, by_width, size = [], {}, 0
+    block = lambda: (names, [Index.of(width, *zip(*own), share) for width, own in sorted(by_width.items())])
     for row in items.toLocalIterator():
-        rows.append(row)
-        size += len(row.text)
+        by_width.setdefault(row.width, []).append((len(names), np.frombuffer(row.shingles, np.uint64)))
+        names.append(row.item_id)
+        size += len(row.shingles)
         if size > BLOCK_BYTES:
-            yield table()
-            rows, size = [], 0
-    if rows:
-        yield table()
+            yield block()
+            names, by_width, size = [], {}, 0
+    if names:
+        yield block()
 
 
 def leaked_documents(spark: SparkSession, root: str) -> DataFrame:
