@@ -24,7 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts that a classifier trained on the labels scores below one half."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.train(docs.where(~toxicity.held_out()), labels.where(~toxicity.held_out()))
-    return toxicity.score_texts(docs, model).where("score < 0.5").select(docs.columns)
+    names = [f"column_{i}" for i in range(len(docs.columns))]  # so that no column clashes with the score
+    scored = toxicity.score_texts(docs.toDF(*names), model, names[docs.columns.index("text")])
+    return scored.where("score < 0.5").select(names).toDF(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
