@@ -168,6 +168,27 @@ def test_current_rows_keep_deletes_and_old_parts(spark, tmp_path):
     assert max(len(list(bucket.iterdir())) for bucket in (tmp_path / "current").glob("bucket=*")) <= 3
 
 
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    folder = tmp_path / "current"
+
+    def merge(table, number, orders):
+        rows = orders.select(
+            F.col("id").alias("order_id"), F.lit(1).alias("line_no"), F.lit(number).alias("_peerdb_version"), F.lit(0).alias("_peerdb_is_deleted"),
+            F.sha2(F.concat_ws("-", "id", F.lit(number)), 256).alias("sku"))
+        table.merge(rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SALES_CDC_SCHEMA.fields]), number)
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet") if f"batch={number}" in f.parent.name)
+
+    table = sj.CurrentTable(spark, str(folder), buckets=1)
+    first = merge(table, 0, spark.range(10_000))
+    assert all(merge(table, number, spark.range(number, number + 5)) < first / 20 for number in (1, 2, 3))
+    table = sj.CurrentTable(spark, str(folder), buckets=1)  # as after a restart
+    for number in range(4, 10):
+        merge(table, number, spark.range(10_000))
+    merge(table, 10, spark.range(3))
+    assert {(r._peerdb_version, r["count"]) for r in sj.live_winners(table.read()).groupBy("_peerdb_version").count().collect()} == {(9, 9_997), (10, 3)}
+    assert sum(f.stat().st_size for f in folder.rglob("*.parquet")) < 8 * first
+
+
 def test_suppression_orders_times_across_frames():
     at = lambda hour: pd.Timestamp(2026, 1, 1, hour)
     frames = iter([pd.DataFrame({"at": [at(6), at(3)]}), pd.DataFrame({"at": [at(1), at(5)]})])
